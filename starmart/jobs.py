@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import normalize
-from starmart.plans import checks, reviews, sales, star
+from starmart.plans import catalog, checks, lines, reviews, sales, star
 from starmart.session import configure, run_dir
 from starmart.sources.tables import read_table
 
@@ -304,3 +304,63 @@ def star_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.star_integrity_audit(
         star.build_dim_user(r), dim_b, star.build_dim_date(r), star.build_fact_review(r, dim_b), r
     )
+
+
+# ---------------------------------------------------------------- link catalog
+
+
+def _index_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return read_table(spark, tables_dir, "index_pages")
+
+
+def index_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every data row of the second table of each index page."""
+    return catalog.index_table_rows(_index_pages(spark, tables_dir))
+
+
+def link_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review and metadata download links of the target states; fails when there are none."""
+    return catalog.link_manifest(_index_pages(spark, tables_dir))
+
+
+def latest_state_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's links from the most recently fetched page that lists it."""
+    return catalog.latest_state_links(_index_pages(spark, tables_dir))
+
+
+def page_anchor_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hyperlink of the raw web pages with its file name."""
+    configure(spark)
+    return catalog.page_anchor_links(read_table(spark, tables_dir, "pages"))
+
+
+def manifest_file_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed download files against landed files."""
+    return catalog.manifest_file_coverage(_index_pages(spark, tables_dir), _lines(spark, tables_dir))
+
+
+def manifest_scoped_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily refresh: manifest of the target states, then the star load from the files it lists."""
+    manifest = catalog.link_manifest(_index_pages(spark, tables_dir))
+    scoped = catalog.lines_in_manifest(_lines(spark, tables_dir), manifest)
+    written = star.load_review_star(spark, scoped, run_dir(spark, "review-star-scoped"))
+    return written["fact_review"]
+
+
+# ---------------------------------------------------------------- lines
+
+
+def lines_containing(spark: SparkSession, tables_dir: str, needle: str = "Thanks") -> DataFrame:
+    """Landed lines containing a literal substring."""
+    return lines.lines_containing(_lines(spark, tables_dir), needle).select("path", "line_no", "line")
+
+
+def line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines containing 'a' and lines containing 'b'."""
+    return lines.line_counts(_lines(spark, tables_dir))
+
+
+def line_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: lines, lines with 'a', lines with 'b'."""
+    return lines.line_counts_by_file(_lines(spark, tables_dir))
