@@ -11,9 +11,11 @@ folder inside the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import normalize
-from starmart.plans import catalog, checks, lines, reviews, sales, star
+from starmart.operators.versioned import BatchLog, VersionedTable
+from starmart.plans import catalog, checks, history, lines, reviews, sales, star
 from starmart.session import configure, run_dir
 from starmart.sources.tables import read_table
 
@@ -364,3 +366,79 @@ def line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, lines with 'a', lines with 'b'."""
     return lines.line_counts_by_file(_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- incremental tables
+
+
+def _landing_cutoffs(lines: DataFrame, runs: int) -> list:
+    """`runs` landing-time cutoffs splitting the landing span evenly; the last one covers everything."""
+    span = lines.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
+    if span.lo is None:
+        return []
+    step = (span.hi - span.lo) / runs
+    return [span.lo + step * (i + 1) for i in range(runs - 1)] + [span.hi]
+
+
+def _apply_in_runs(spark: SparkSession, store, rows: DataFrame, merge, runs: int):
+    """Applies the drops of `rows` in `runs` successive landing-time windows, then the last window again."""
+    cutoffs = _landing_cutoffs(rows, runs)
+    table = None
+    lo = None
+    for cut in cutoffs + cutoffs[-1:]:
+        window = rows.where(F.col("landed_at") <= F.lit(cut))
+        if lo is not None:
+            window = window.where(F.col("landed_at") > F.lit(lo))
+        current, _ = history.apply_drops(spark, store, window, merge)
+        table = current if current is not None else table
+        lo = cut if cut != cutoffs[-1] else lo
+    return table
+
+
+def user_dim_upsert(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Reviewer table merged drop by drop: latest name, first and last landing, review rows."""
+    store = VersionedTable(spark, run_dir(spark, "user-dim"))
+    table = _apply_in_runs(spark, store, _reviews(spark, tables_dir, context=True), history.merge_users, runs)
+    return table.select("user_id", "latest_name", "first_seen", "last_seen", "reviews")
+
+
+def business_dim_upsert(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Business table with one current row per id, merged drop by drop."""
+    store = VersionedTable(spark, run_dir(spark, "business-dim"))
+    table = _apply_in_runs(spark, store, _businesses(spark, tables_dir, context=True), history.merge_businesses, runs)
+    return table.select(
+        "gmap_id", "business_name", "address", "url", "state", "description", "longitude", "latitude",
+        "category", "avg_rating", "num_of_reviews", "price", "hours", "first_seen", "updated_at",
+    )
+
+
+def business_history_scd2(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Versioned history of business attributes, merged drop by drop."""
+    store = VersionedTable(spark, run_dir(spark, "business-history"))
+    return _apply_in_runs(spark, store, _businesses(spark, tables_dir, context=True), history.merge_history, runs)
+
+
+def incremental_review_append(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Daily append of newly landed review files, never loading a file twice."""
+    lines_df = _lines(spark, tables_dir)
+    log = BatchLog(spark, run_dir(spark, "review-append"))
+    cutoffs = _landing_cutoffs(lines_df, runs)
+    for cut in cutoffs + cutoffs[-1:]:
+        history.append_new_files(spark, log, lines_df.where(F.col("landed_at") <= F.lit(cut)), normalize.normalize_reviews)
+    schema = normalize.normalize_reviews(lines_df).schema
+    return log.data(schema)
+
+
+def review_star_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star load stopped after two of its four writes, then run again; row counts of the final tables."""
+    out = run_dir(spark, "review-star-rerun")
+    lines_df = _lines(spark, tables_dir)
+    star.load_review_star(spark, lines_df, out, tables=("dim_user", "dim_date"))
+    written = star.load_review_star(spark, lines_df, out)
+    counts = [
+        written[t].agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for t in star.STAR_TABLES
+    ]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
