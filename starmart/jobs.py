@@ -442,3 +442,44 @@ def review_star_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+# ---------------------------------------------------------------- summaries and samples
+
+
+def approx_distinct_reviewers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per state."""
+    return reviews.approx_distinct_reviewers_by_state(_reviews(spark, tables_dir, context=True))
+
+
+def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of review length per state."""
+    return reviews.approx_review_length_quantiles(_reviews(spark, tables_dir, context=True))
+
+
+def heavy_hitter_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewers writing a disproportionate share of reviews."""
+    return reviews.heavy_hitter_reviewers(_reviews(spark, tables_dir))
+
+
+def stratified_review_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible one-percent sample of reviews within each state."""
+    return reviews.stratified_review_sample(_reviews(spark, tables_dir, context=True), seed=seed)
+
+
+# ---------------------------------------------------------------- graphs and similarity
+
+
+def reviewer_business_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the reviewer-business graph."""
+    return reviews.reviewer_business_components(_reviews(spark, tables_dir))
+
+
+def reviewer_business_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of reviewers and businesses on the review graph."""
+    return reviews.reviewer_business_pagerank(_reviews(spark, tables_dir))
+
+
+def near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of reviews with nearly but not exactly the same text."""
+    return reviews.near_duplicate_reviews(_reviews(spark, tables_dir))

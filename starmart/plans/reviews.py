@@ -366,3 +366,88 @@ def business_attribute_conflicts(businesses: DataFrame) -> DataFrame:
     return agg.select("gmap_id", F.col("lines").cast("bigint").alias("lines"), conflicting.alias("conflicting"), "n_versions").where(
         F.size("conflicting") > 0
     )
+
+
+def approx_distinct_reviewers_by_state(reviews: DataFrame) -> DataFrame:
+    """Per state: estimated distinct reviewers (HyperLogLog++, 1% standard error) and exact review rows."""
+    r = reviews.withColumnRenamed("file_state", "state")
+    return r.groupBy("state").agg(
+        F.approx_count_distinct("user_id", 0.01).cast("double").alias("approx_users"),
+        F.count(F.lit(1)).alias("reviews"),
+    )
+
+
+def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per state: texts and approximate 50th, 90th and 99th percentile of text length in code points."""
+    r = reviews.where(F.col("text").isNotNull() & (F.col("text") != "")).select(
+        F.col("file_state").alias("state"), F.length("text").alias("n")
+    )
+    q = r.groupBy("state").agg(
+        F.count(F.lit(1)).alias("texts"), F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy).alias("_q")
+    )
+    return q.select("state", "texts", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def heavy_hitter_reviewers(reviews: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Reviewers holding at least `min_share` of the review rows, found with mergeable summaries."""
+    from starmart.operators.sketches import heavy_hitters
+
+    return heavy_hitters(reviews, "user_id", min_share).select("user_id", "approx_reviews", "share")
+
+
+def stratified_review_sample(reviews: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Each review kept with probability `fraction`, independently (so separately within every state)."""
+    from starmart.operators.sketches import bernoulli_sample
+
+    kept = bernoulli_sample(reviews, fraction, seed, ["path", "line_no"])
+    return kept.select(
+        F.col("file_state").alias("state"), "path", "line_no", "user_id", "gmap_id", "rating", "review_time", "text"
+    )
+
+
+def _node(prefix: str, col: str):
+    return F.concat(F.lit(prefix), F.col(col))
+
+
+def review_graph_edges(reviews: DataFrame) -> DataFrame:
+    """Distinct reviewer-business edges ('u:' + user_id, 'b:' + gmap_id)."""
+    r = reviews.where(F.col("user_id").isNotNull() & F.col("gmap_id").isNotNull())
+    return r.select(_node("u:", "user_id").alias("src"), _node("b:", "gmap_id").alias("dst")).distinct()
+
+
+def reviewer_business_components(reviews: DataFrame) -> DataFrame:
+    """Connected components of the reviewer-business graph: node, least label in its component, component size."""
+    from starmart.operators.graph import connected_components
+
+    cc = connected_components(review_graph_edges(reviews))
+    sizes = cc.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return cc.join(sizes, "component").select("node", F.col("component").alias("component_id"), "component_size")
+
+
+def reviewer_business_pagerank(reviews: DataFrame) -> DataFrame:
+    """PageRank (damping 0.85) of reviewers and businesses on the undirected review graph."""
+    from starmart.operators.graph import pagerank
+
+    return pagerank(review_graph_edges(reviews)).select("node", "degree", "rank")
+
+
+def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, min_words: int = 20) -> DataFrame:
+    """Pairs of reviews with different texts whose 3-word shingle sets have Jaccard index >= threshold."""
+    from starmart.operators.similarity import shingles, similar_text_pairs
+
+    long = reviews.where(F.col("text").isNotNull()).select("path", "line_no", "text")
+    distinct_texts = long.select("text").distinct().withColumn("_w", text.words(F.col("text")))
+    texts = distinct_texts.where(F.size("_w") >= min_words).select("text", shingles(F.col("_w")).alias("sh"))
+    long = long.join(texts.select("text"), "text", "left_semi")
+    pairs = similar_text_pairs(texts, threshold)
+    a = long.select(F.col("text").alias("text_a"), F.col("path").alias("pa"), F.col("line_no").alias("la"))
+    b = long.select(F.col("text").alias("text_b"), F.col("path").alias("pb"), F.col("line_no").alias("lb"))
+    joined = pairs.join(a, "text_a").join(b, "text_b")
+    a_first = F.struct("pa", "la") < F.struct("pb", "lb")
+    return joined.select(
+        F.when(a_first, F.col("pa")).otherwise(F.col("pb")).alias("path_a"),
+        F.when(a_first, F.col("la")).otherwise(F.col("lb")).alias("line_no_a"),
+        F.when(a_first, F.col("pb")).otherwise(F.col("pa")).alias("path_b"),
+        F.when(a_first, F.col("lb")).otherwise(F.col("la")).alias("line_no_b"),
+        "similarity",
+    )

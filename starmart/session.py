@@ -19,6 +19,7 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     enable_duplicate_keys(spark)
+    ship_package()
     return spark
 
 
@@ -42,3 +43,11 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package() -> None:
+    """Serialises this package's functions by value, so Python workers need not have it installed."""
+    import starmart
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(starmart)

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart.operators import normalize
+from starmart.session import ship_package
 
 ROW_SCHEMA = (
     "path string, line_no long, user_id string, name string, gmap_id string, text string, rating double, "
@@ -60,6 +61,7 @@ def _first_arrival(horizon_ms: int):
 
 def dedup_stream(lines: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Streaming DataFrame of reviews without resent copies (rows with a NULL key part all kept)."""
+    ship_package()
     reviews = normalize.normalize_reviews(lines, context=True).withColumn("_landed_ms", F.unix_millis("landed_at"))
     cols = ROW_COLUMNS
     keyed = reviews.where(
