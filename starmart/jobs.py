@@ -483,3 +483,21 @@ def reviewer_business_pagerank(spark: SparkSession, tables_dir: str) -> DataFram
 def near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of reviews with nearly but not exactly the same text."""
     return reviews.near_duplicate_reviews(_reviews(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- models
+
+
+def review_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating model trained on rated reviews; scores the unrated ones."""
+    return reviews.review_rating_model(_reviews(spark, tables_dir))
+
+
+def business_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unreviewed businesses recommended to each reviewer."""
+    return reviews.business_recommendations(_reviews(spark, tables_dir))
+
+
+def business_geo_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geographic clusters of businesses."""
+    return reviews.business_geo_clusters(_businesses(spark, tables_dir))

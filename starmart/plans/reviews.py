@@ -451,3 +451,25 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, min_words
         F.when(a_first, F.col("lb")).otherwise(F.col("la")).alias("line_no_b"),
         "similarity",
     )
+
+
+def review_rating_model(reviews: DataFrame) -> DataFrame:
+    """Predicted stars, with the model's confidence, for reviews that carry no rating."""
+    from starmart.operators.learning import score_unrated, train_rating_model
+
+    model, _ = train_rating_model(reviews)
+    return score_unrated(model, reviews)
+
+
+def business_recommendations(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """Ten businesses per reviewer that they have not reviewed, from ALS on the rating matrix."""
+    from starmart.operators.learning import recommend_businesses
+
+    return recommend_businesses(reviews, k=k)
+
+
+def business_geo_clusters(businesses: DataFrame, k: int = 10) -> DataFrame:
+    """Businesses grouped into `k` geographic clusters with each cluster's centre and size."""
+    from starmart.operators.learning import geo_clusters
+
+    return geo_clusters(businesses, k=k)
