@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.operators import normalize
 from starmart.operators.versioned import BatchLog, VersionedTable
 from starmart.plans import catalog, checks, history, lines, reviews, sales, star
-from starmart.session import configure, run_dir
+from starmart.session import configure, run_dir, shared_dir
 from starmart.sources.tables import read_table
 
 
@@ -142,6 +142,11 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.rejected_lines(_lines(spark, tables_dir))
 
 
+def file_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file classified by name: review input, business input, both or ignored."""
+    return normalize.file_routing(_lines(spark, tables_dir))
+
+
 def parse_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per routed file and entity: lines, good lines, rejected lines."""
     return normalize.parse_accounting(_lines(spark, tables_dir))
@@ -382,6 +387,8 @@ def _landing_cutoffs(lines: DataFrame, runs: int) -> list:
 
 def _apply_in_runs(spark: SparkSession, store, rows: DataFrame, merge, runs: int):
     """Applies the drops of `rows` in `runs` successive landing-time windows, then the last window again."""
+    shared_dir(spark)
+    rows = rows.checkpoint(eager=True)
     cutoffs = _landing_cutoffs(rows, runs)
     table = None
     lo = None

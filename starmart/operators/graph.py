@@ -91,7 +91,7 @@ def _rank_step(d: DataFrame, ranks: DataFrame, damping: float, n: int) -> DataFr
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300, block: int = 5
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300, block: int = 10
 ) -> DataFrame:
     """(node, degree, rank) of an undirected, unweighted graph given as distinct edges ``(src, dst)``.
 

@@ -154,3 +154,11 @@ def split_malformed(lines: DataFrame, entity: str) -> tuple[DataFrame, DataFrame
         "path", "line_no", F.lit(entity).alias("entity"), "line"
     )
     return good, rejects
+
+
+def file_routing(lines: DataFrame) -> DataFrame:
+    """One row per landed path: its file name, routing flags, state token, line count and landing time."""
+    per_path = lines.groupBy("path").agg(F.count(F.lit(1)).alias("line_count"), F.min("landed_at").alias("landed_at"))
+    return with_routing(per_path).select(
+        "path", "file_name", "is_review", "is_business", F.col("file_state").alias("state"), "line_count", "landed_at"
+    )

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,18 +44,18 @@ def _first_arrival(horizon_ms: int):
             return
         best = None
         for b in batches:
-            b = b.sort_values(["_landed_ms", "path", "line_no"], kind="stable").head(1)
-            if best is None or tuple(b.iloc[0][["_landed_ms", "path", "line_no"]]) < tuple(
-                best.iloc[0][["_landed_ms", "path", "line_no"]]
+            if len(b) > 1:
+                b = b.iloc[[np.lexsort((b["line_no"].to_numpy(), b["path"].to_numpy(), b["_landed_ms"].to_numpy()))[0]]]
+            if best is None or (b["_landed_ms"].iat[0], b["path"].iat[0], b["line_no"].iat[0]) < (
+                best["_landed_ms"].iat[0], best["path"].iat[0], best["line_no"].iat[0]
             ):
                 best = b
-        if best is None:
+        if best is None or state.exists:
             return
-        if not state.exists:
-            first_ms = int(best.iloc[0]["_landed_ms"])
-            state.update((first_ms,))
-            state.setTimeoutTimestamp(first_ms + horizon_ms)
-            yield best[ROW_COLUMNS]
+        first_ms = int(best["_landed_ms"].iat[0])
+        state.update((first_ms,))
+        state.setTimeoutTimestamp(first_ms + horizon_ms)
+        yield best[ROW_COLUMNS]
 
     return fn
 
