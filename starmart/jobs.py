@@ -142,6 +142,11 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.rejected_lines(_lines(spark, tables_dir))
 
 
+def rejected_line_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per entity and reason (blank, syntax error, trailing text, non-object)."""
+    return normalize.rejected_line_reasons(_lines(spark, tables_dir))
+
+
 def file_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed file classified by name: review input, business input, both or ignored."""
     return normalize.file_routing(_lines(spark, tables_dir))

@@ -162,3 +162,22 @@ def file_routing(lines: DataFrame) -> DataFrame:
     return with_routing(per_path).select(
         "path", "file_name", "is_review", "is_business", F.col("file_state").alias("state"), "line_count", "landed_at"
     )
+
+
+def reject_reason(line: Column) -> Column:
+    """Why a line is not exactly one JSON object: blank, not_object, trailing_text or syntax_error."""
+    first_value = F.try_parse_json(line)
+    return (
+        F.when(F.regexp_replace(line, r"[ \t\r\n]", "") == "", F.lit("blank"))
+        .when(first_value.isNull(), F.lit("syntax_error"))
+        .when(~F.schema_of_variant(first_value).startswith("OBJECT"), F.lit("not_object"))
+        .otherwise(F.lit("trailing_text"))
+    )
+
+
+def rejected_line_reasons(lines: DataFrame) -> DataFrame:
+    """Per entity and reason: rejected lines and the files holding them, to watch the quarantine."""
+    rejected = _entity_lines(lines).where(~F.col("good"))
+    return rejected.groupBy("entity", reject_reason(F.col("line")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("path").alias("files")
+    )

@@ -58,3 +58,26 @@ def test_rejects_and_accounting_add_up(spark, folder):
         if R.is_business(name):
             routed[(p, "business")] += 1
     assert {k: v.lines for k, v in acc.items()} == dict(routed)
+
+
+def test_reject_reasons(spark):
+    from starmart.operators import normalize
+
+    # Made-up malformed lines, one per reason.
+    rows = [
+        ("x/review-A.json.gz", 1, "   "),
+        ("x/review-A.json.gz", 2, '{"a":'),
+        ("x/review-A.json.gz", 3, "[1]"),
+        ("x/review-A.json.gz", 4, '{"a":1} junk'),
+        ("x/review-A.json.gz", 5, '{"a":NaN}'),
+        ("x/review-A.json.gz", 6, '{"a":1}'),
+        ("x/notes.txt", 1, "junk"),
+    ]
+    df = spark.createDataFrame(rows, "path string, line_no long, line string")
+    got = {(r.entity, r.reason): (r.lines, r.files) for r in normalize.rejected_line_reasons(df).collect()}
+    assert got == {
+        ("review", "blank"): (1, 1),
+        ("review", "syntax_error"): (2, 1),
+        ("review", "not_object"): (1, 1),
+        ("review", "trailing_text"): (1, 1),
+    }
