@@ -17,12 +17,12 @@ from starmart.operators import normalize
 from starmart.operators.versioned import BatchLog, VersionedTable
 from starmart.plans import catalog, checks, history, lines, reviews, sales, star
 from starmart.session import configure, run_dir, shared_dir
-from starmart.sources.tables import read_table
+from starmart.sources.tables import read_table, spread_for_parsing
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, "raw_lines")
+    return spread_for_parsing(read_table(spark, tables_dir, "raw_lines"))
 
 
 def _reviews(spark: SparkSession, tables_dir: str, context: bool = False) -> DataFrame:

@@ -46,15 +46,20 @@ def with_routing(lines: DataFrame) -> DataFrame:
     )
 
 
+def _barrier(df: DataFrame) -> DataFrame:
+    """Passes rows through a generator so later filters are not pushed below it.
+
+    Without it Catalyst would copy the parse into a filter pushed down to the
+    scan (ahead of any redistribution) and evaluate it there once per use.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def routed(lines: DataFrame, entity: str) -> DataFrame:
     """Lines of the files routed to `entity` ('review' or 'business'), with the parsed object in `_obj`."""
     flag = "is_review" if entity == REVIEW else "is_business"
     lines.sparkSession.conf.set(V.DUPLICATE_KEYS_CONF, "true")
-    return (
-        with_routing(lines)
-        .where(F.col(flag))
-        .withColumn("_obj", V.parse_object(F.col("line")))
-    )
+    return _barrier(with_routing(lines).where(F.col(flag)).withColumn("_obj", V.parse_object(F.col("line"))))
 
 
 def review_fields(obj: Column) -> dict[str, Column]:
@@ -123,9 +128,8 @@ def _entity_lines(lines: DataFrame) -> DataFrame:
         F.array(F.when(F.col("is_review"), F.lit(REVIEW)), F.when(F.col("is_business"), F.lit(BUSINESS))),
         lambda e: e.isNotNull(),
     )
-    return r.withColumn("entity", F.explode(entities)).withColumn(
-        "good", V.parse_object(F.col("line")).isNotNull()
-    )
+    parsed = r.withColumn("good", V.parse_object(F.col("line")).isNotNull())
+    return _barrier(parsed).withColumn("entity", F.explode(entities))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -50,12 +50,15 @@ def _partition_summary(col: str, k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
         for b in batches:
-            vc = b[col].dropna().value_counts()
-            counts.update(dict(zip(vc.index, vc.values)))
+            vc = b[col].dropna().astype(object).value_counts()
+            counts.update({k: int(v) for k, v in zip(vc.index.tolist(), vc.tolist())})
             if len(counts) > 4 * k:
                 counts = _cut(counts, k)
         counts = _cut(counts, k)
-        yield pd.DataFrame({col: list(counts.keys()), "_c": [int(c) for c in counts.values()]})
+        yield pd.DataFrame({
+            col: pd.Series(list(counts.keys()), dtype=object),
+            "_c": pd.Series([int(c) for c in counts.values()], dtype="int64"),
+        })
 
     return summarise
 

@@ -10,3 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Reads table `name` from `tables_dir`; filters and projections are pushed into the scan."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spreads rows over all cores when the scan yields fewer splits than the session's parallelism.
+
+    Parsing landed lines is CPU-bound.  A large landing table has far more
+    splits than cores and is left as it is; a small one (a single Parquet row
+    group is a single split) would otherwise be parsed by one task, so it is
+    redistributed round-robin first.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -2,87 +2,85 @@
 
 Reviews are copies when user_id, gmap_id and review_time are all equal and
 non-NULL; of each group only the first arrival, by (landed_at, path, line_no),
-is kept, and reviews with any of the three NULL pass through.  The key's state
-remembers that it was seen; a watermark on the arrival time (``landed_at``)
-expires it `horizon` after the first arrival, so state holds only the keys of
-the last `horizon` of arrivals.  A copy arriving later than `horizon` after its
-first arrival would pass; resends land in the same or the next day's drop, so
-the default horizon of seven days covers them.
-
-Within a micro-batch, all rows of a key reach one call of the state function,
-which picks the earliest arrival; the function sees the rows in Arrow batches,
-so a key with very many copies is scanned, not held in memory.
+is kept, and reviews with any of the three NULL pass through.
+
+Each micro-batch is handled in ``foreachBatch`` with plain DataFrame
+operations:
+
+* within the batch, each key's earliest arrival is chosen with ``min_by``,
+  a partial-then-final aggregation, so a key with a great many copies is
+  combined on the map side rather than sent whole to one task;
+* keys already seen in earlier batches are removed with an anti-join against
+  the key store, of which only the day partitions inside the `horizon` are
+  read, so the state a batch consults is bounded by the horizon, not by the
+  stream's history;
+* the kept rows and the batch's new keys are written to ``batch=<id>``
+  folders, overwritten if Spark retries the batch, and the key store is read
+  only for batches before the current one, so a retry sees what the first
+  attempt saw.
+
+A copy arriving more than `horizon` after its first arrival would pass; resends
+land in the same or the next day's drop, so the default of seven days covers
+them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from starmart.operators import normalize
-from starmart.session import ship_package
-
-ROW_SCHEMA = (
-    "path string, line_no long, user_id string, name string, gmap_id string, text string, rating double, "
-    "review_time long, has_response boolean, has_picture boolean"
-)
-ROW_COLUMNS = [c.split(" ")[0] for c in ROW_SCHEMA.split(", ")]
-STATE_SCHEMA = "first_landed_ms long"
-DAY_MS = 86_400_000
-
-
-def _first_arrival(horizon_ms: int):
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        for b in batches:
-            if len(b) > 1:
-                b = b.iloc[[np.lexsort((b["line_no"].to_numpy(), b["path"].to_numpy(), b["_landed_ms"].to_numpy()))[0]]]
-            if best is None or (b["_landed_ms"].iat[0], b["path"].iat[0], b["line_no"].iat[0]) < (
-                best["_landed_ms"].iat[0], best["path"].iat[0], best["line_no"].iat[0]
-            ):
-                best = b
-        if best is None or state.exists:
-            return
-        first_ms = int(best["_landed_ms"].iat[0])
-        state.update((first_ms,))
-        state.setTimeoutTimestamp(first_ms + horizon_ms)
-        yield best[ROW_COLUMNS]
-
-    return fn
-
-
-def dedup_stream(lines: DataFrame, horizon_days: int = 7) -> DataFrame:
-    """Streaming DataFrame of reviews without resent copies (rows with a NULL key part all kept)."""
-    ship_package()
-    reviews = normalize.normalize_reviews(lines, context=True).withColumn("_landed_ms", F.unix_millis("landed_at"))
-    cols = ROW_COLUMNS
-    keyed = reviews.where(
-        F.col("user_id").isNotNull() & F.col("gmap_id").isNotNull() & F.col("review_time").isNotNull()
-    ).withWatermark("landed_at", f"{horizon_days} days")
-    firsts = keyed.select(*cols, "_landed_ms", "landed_at").groupBy("user_id", "gmap_id", "review_time").applyInPandasWithState(
-        _first_arrival(horizon_days * DAY_MS), ROW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+
+KEY = ["user_id", "gmap_id", "review_time"]
+ROW_COLUMNS = normalize.REVIEW_COLUMNS
+
+
+def _seen_keys(spark: SparkSession, out: str, batch_id: int, since: dt.date) -> DataFrame | None:
+    try:
+        seen = spark.read.parquet(f"{out}/keys")
+    except AnalysisException:
+        return None
+    return seen.where((F.col("batch") < batch_id) & (F.col("day") >= F.lit(since))).select(*KEY)
+
+
+def dedup_batch(batch: DataFrame, batch_id: int, out: str, horizon_days: int = 7) -> None:
+    """Keeps the first arrival of every key in one micro-batch of reviews and records the new keys."""
+    spark = batch.sparkSession
+    reviews = batch.persist()
+    has_key = F.col("user_id").isNotNull() & F.col("gmap_id").isNotNull() & F.col("review_time").isNotNull()
+    firsts = reviews.where(has_key).groupBy(*KEY).agg(
+        F.min_by(F.struct(*ROW_COLUMNS, "landed_at"), F.struct("landed_at", "path", "line_no")).alias("r")
+    ).select("r.*")
+    earliest = reviews.agg(F.min("landed_at")).first()[0]
+    if earliest is not None:
+        since = (earliest - dt.timedelta(days=horizon_days)).date()
+        seen = _seen_keys(spark, out, batch_id, since)
+        if seen is not None:
+            firsts = firsts.join(seen, KEY, "left_anti")
+    firsts = firsts.persist()
+    kept = firsts.select(*ROW_COLUMNS).unionByName(reviews.where(~has_key).select(*ROW_COLUMNS))
+    kept.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+    firsts.select(*KEY, F.to_date("landed_at").alias("day")).write.mode("overwrite").partitionBy("day").parquet(
+        f"{out}/keys/batch={batch_id}"
     )
-    unkeyed = reviews.where(
-        F.col("user_id").isNull() | F.col("gmap_id").isNull() | F.col("review_time").isNull()
-    ).select(*cols)
-    return firsts.unionByName(unkeyed)
+    firsts.unpersist()
+    reviews.unpersist()
 
 
 def start_dedup(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False, horizon_days: int = 7) -> StreamingQuery:
-    """Starts the dedup job writing kept reviews to a file sink at `out`."""
-    w = dedup_stream(lines, horizon_days).writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    """Starts the dedup job over a stream of landed lines; kept reviews go to ``out/rows``."""
+    reviews = normalize.normalize_reviews(lines, context=True).select(*ROW_COLUMNS, "landed_at")
+    w = reviews.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, batch_id: dedup_batch(df, batch_id, out, horizon_days)
+    )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.outputMode("append").start()
+    return w.start()
 
 
 def read_dedup(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+    """The kept reviews of all batches."""
+    return spark.read.parquet(f"{out}/rows").select(*ROW_COLUMNS)
