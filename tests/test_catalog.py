@@ -33,6 +33,7 @@ def test_page_anchor_links_match_parser(spark, folder):
 
 
 def test_link_manifest_golden_page(spark):
+    # A made-up index page: a decoy table, a commented-out table, then the real table with messy cells.
     html = """
     <table><tr><td>Alaska</td><td>decoy</td><td>decoy</td></tr></table>
     <!-- <table><tr><td>Alaska</td><td>old</td><td>old</td></tr></table> -->
