@@ -33,6 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
     base = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="starmart-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base
 
