@@ -58,3 +58,42 @@ def test_link_manifest_golden_page(spark):
         catalog.link_manifest(pages, states=("Ohio",))
     single = spark.createDataFrame([(2, "u", "<table><tr><td>Alaska</td></tr></table>")], "page_id long, url string, html string")
     assert catalog.index_table_rows(single).count() == 0
+
+
+def _parser_rows(spark, d):
+    out = []
+    for p in spark.read.parquet(f"{d}/index_pages.parquet").collect():
+        for i, (vals, n) in enumerate(HR.table_rows(p.html), start=1):
+            vals = (vals + [None, None, None])[:3]
+            out.append((p.page_id, p.fetched_at, i, *vals))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latest_state_links_match_parser(spark, folder):
+    d = data_dir(folder)
+    best = {}
+    for page_id, fetched_at, i, state, review, meta in _parser_rows(spark, d):
+        if state is None:
+            continue
+        key = (fetched_at, page_id, -i)
+        if state not in best or key > best[state][0]:
+            best[state] = (key, (state, page_id, fetched_at, review, meta))
+    want = {v for _, v in best.values()}
+    got = {tuple(r) for r in jobs.latest_state_links(spark, d).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_manifest_file_coverage_matches_parser(spark, folder):
+    d = data_dir(folder)
+    listed = {u.rsplit("/", 1)[-1] for r in _parser_rows(spark, d) for u in r[4:6] if u is not None}
+    files, lines = {}, {}
+    for r in spark.read.parquet(f"{d}/raw_lines.parquet").select("path").collect():
+        name = r.path.rsplit("/", 1)[-1]
+        files.setdefault(name, set()).add(r.path)
+        lines[name] = lines.get(name, 0) + 1
+    names = listed | set(files)
+    want = {(n, n in listed, n in files, len(files.get(n, ())), lines.get(n, 0)) for n in names}
+    got = {tuple(r) for r in jobs.manifest_file_coverage(spark, d).collect()}
+    assert got == want
