@@ -391,19 +391,25 @@ def _landing_cutoffs(lines: DataFrame, runs: int) -> list:
 
 
 def _apply_in_runs(spark: SparkSession, store, rows: DataFrame, merge, runs: int):
-    """Applies the drops of `rows` in `runs` successive landing-time windows, then the last window again."""
+    """Applies the drops of `rows` in `runs` successive runs of whole landing days, then the last run again.
+
+    Cuts fall between UTC days, so a drop (one landing day) is never split
+    across runs; the ledger records whole drops.
+    """
     shared_dir(spark)
     rows = rows.checkpoint(eager=True)
-    cutoffs = _landing_cutoffs(rows, runs)
+    cutoffs = [c.date() for c in _landing_cutoffs(rows, runs)]
+    day = F.to_date("landed_at")
     table = None
     lo = None
-    for cut in cutoffs + cutoffs[-1:]:
-        window = rows.where(F.col("landed_at") <= F.lit(cut))
+    for i, cut in enumerate(cutoffs + cutoffs[-1:]):
+        window = rows.where(day <= F.lit(cut))
         if lo is not None:
-            window = window.where(F.col("landed_at") > F.lit(lo))
+            window = window.where(day > F.lit(lo))
         current, _ = history.apply_drops(spark, store, window, merge)
         table = current if current is not None else table
-        lo = cut if cut != cutoffs[-1] else lo
+        if i < len(cutoffs) - 1:
+            lo = cut
     return table
 
 

@@ -84,3 +84,23 @@ def test_star_rerun_counts_match_clean_run(spark):
         "dim_date": jobs.dim_date(spark, d).count(),
         "fact_review": jobs.fact_review(spark, d).count(),
     }
+
+
+def test_runs_never_split_a_landing_day(spark, tmp_path):
+    import datetime as dt
+
+    from starmart.operators.versioned import VersionedTable
+
+    day1, day2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = spark.createDataFrame(
+        [
+            ("p1", 1, day1, "u1", "Ann"),
+            ("p2", 1, day1 + dt.timedelta(hours=23), "u1", "Anne"),
+            ("p3", 1, day2 + dt.timedelta(hours=12), "u2", "Bo"),
+        ],
+        "path string, line_no long, landed_at timestamp, user_id string, name string",
+    )
+    store = VersionedTable(spark, str(tmp_path / "users"))
+    table = jobs._apply_in_runs(spark, store, rows, history.merge_users, runs=3)
+    got = {r.user_id: (r.latest_name, r.reviews) for r in table.collect()}
+    assert got == {"u1": ("Anne", 2), "u2": ("Bo", 1)}
