@@ -46,20 +46,22 @@ def with_routing(lines: DataFrame) -> DataFrame:
     )
 
 
-def _barrier(df: DataFrame) -> DataFrame:
-    """Passes rows through a generator so later filters are not pushed below it.
+def _computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Adds `expr` as column `name` through a one-element generator.
 
-    Without it Catalyst would copy the parse into a filter pushed down to the
-    scan (ahead of any redistribution) and evaluate it there once per use.
+    A filter on the column cannot be pushed below a generator, so Catalyst
+    does not copy the parse into a filter at the scan (ahead of any
+    redistribution, and once per use); the other columns pass through the
+    generator, so column pruning still reaches the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
 def routed(lines: DataFrame, entity: str) -> DataFrame:
     """Lines of the files routed to `entity` ('review' or 'business'), with the parsed object in `_obj`."""
     flag = "is_review" if entity == REVIEW else "is_business"
     lines.sparkSession.conf.set(V.DUPLICATE_KEYS_CONF, "true")
-    return _barrier(with_routing(lines).where(F.col(flag)).withColumn("_obj", V.parse_object(F.col("line"))))
+    return _computed_once(with_routing(lines).where(F.col(flag)), "_obj", V.parse_object(F.col("line")))
 
 
 def review_fields(obj: Column) -> dict[str, Column]:
@@ -128,8 +130,8 @@ def _entity_lines(lines: DataFrame) -> DataFrame:
         F.array(F.when(F.col("is_review"), F.lit(REVIEW)), F.when(F.col("is_business"), F.lit(BUSINESS))),
         lambda e: e.isNotNull(),
     )
-    parsed = r.withColumn("good", V.parse_object(F.col("line")).isNotNull())
-    return _barrier(parsed).withColumn("entity", F.explode(entities))
+    parsed = _computed_once(r, "good", V.parse_object(F.col("line")).isNotNull())
+    return parsed.withColumn("entity", F.explode(entities))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
