@@ -56,19 +56,6 @@ def _path(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
 
 
-def kind(x: Column) -> Column:
-    """Coarse JSON type of a VARIANT value: STRING, NUMBER, BOOLEAN, NULL, ARRAY, OBJECT (NULL if absent)."""
-    t = F.schema_of_variant(x)
-    return (
-        F.when(t == "STRING", "STRING")
-        .when(t == "BOOLEAN", "BOOLEAN")
-        .when(t == "VOID", "NULL")
-        .when(t.startswith("ARRAY"), "ARRAY")
-        .when(t.startswith("OBJECT"), "OBJECT")
-        .when(t.isNotNull(), "NUMBER")
-    )
-
-
 def truthy(x: Column) -> Column:
     """Python truthiness of a VARIANT value; never NULL (an absent value is falsy)."""
     t = F.schema_of_variant(x)
