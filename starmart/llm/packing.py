@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,19 +18,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.stored import ROWS_PER_BATCH
+from starmart.llm.tokens import in_blocks
 from starmart.session import configure
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROW_LENGTH = 2048
 TOKENS_AT_ONCE = 4_000_000
-CACHED_WORDS = 400_000
 SCHEMA = (
     "row_id bigint, doc_ids array<bigint>, offsets array<bigint>, lengths array<int>, ids binary, positions binary"
 )
 
 
-class Encoder(dict):
-    """Token ids (two bytes each) of words with the blank before them; the pattern never joins across such a blank."""
+class Encoder:
+    """Byte-level token ids from a list of tokens and ranks; special tokens in a text are ordinary text."""
 
     def __init__(self, ranks: bytes):
         import tiktoken
@@ -40,17 +39,9 @@ class Encoder(dict):
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.end = len(table)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        out = self[word] = np.array(self.encoding.encode_ordinary(word), dtype="<u2").tobytes()
-        return out
-
     def encode(self, text: str) -> np.ndarray:
         """The ids of `text` and the end-of-document id."""
-        first, *rest = re.split(r" (?=\S)", text)
-        ids = b"".join([self[first], *[self[" " + word] for word in rest]])
-        return np.append(np.frombuffer(ids, dtype="<u2"), np.uint16(self.end))
+        return np.append(self.encoding.encode_to_numpy(text, disallowed_special=()), self.end).astype(np.uint16)
 
 
 class Space:
@@ -151,16 +142,16 @@ def pack_documents(docs: DataFrame, ranks_file: str, length: int = ROW_LENGTH) -
         row_id = TaskContext.get().partitionId() << 40
         ids: list[np.ndarray] = []
         doc_ids: list[int | None] = []
-        held = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids.append(encoder.encode(text or ""))
-                doc_ids.append(doc_id)
-                held += len(ids[-1])
+            ids_of = batch.column(0).to_pylist()
+            for rows, texts in in_blocks(batch):
+                ids += [encoder.encode(t.decode()) for t in texts]
+                doc_ids += ids_of[rows]
+                held = sum(map(len, ids))
                 if held >= TOKENS_AT_ONCE:
                     out = emit(ids, doc_ids, row_id)
                     yield out
-                    row_id, ids, doc_ids, held = row_id + len(out), [], [], 0
+                    row_id, ids, doc_ids = row_id + len(out), [], []
         if ids:
             yield emit(ids, doc_ids, row_id)
 
