@@ -80,3 +80,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the item and how much of it they hold."""
     read = spark.read.parquet
     return find_leaks(read(f"{tables_dir}/documents.parquet"), read(f"{tables_dir}/benchmark.parquet"))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """`docs` without the documents that repeat a benchmark item."""
+    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

@@ -224,3 +224,12 @@ def _component_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
 def ngram_jaccard_join(spark, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85 percent or more."""
     return similar_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), width=4, percent=85)
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """`docs` with one document, that of the least doc_id, for each group of similar ones; rows without doc_id stay."""
+    groups = similar_groups(docs, width, percent)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(
+        docs.where("doc_id IS NULL")
+    )
