@@ -16,9 +16,10 @@ the estimated number of candidates.
 1. All shingles are counted in a table of fixed size, which gives the order.
 2. Documents with equal sets become one class, so exact copies cost one entry.
 3. Prefix shingles that only one class holds are dropped.
-4. Groups of near copies are merged first.  For each shingle a few of its
-   classes serve as hubs and are compared with the others, which is linear
-   in the group.  This repeats, with other hubs, while it finds links.
+4. Large groups of near copies are merged first.  For each shingle that many
+   classes hold, a few of them serve as hubs and are compared with the others,
+   which is linear in the group.  This repeats, with other hubs, until a round
+   finds few links.
 5. Classes that still lie in different components are compared wherever their
    common prefix shingles suffice.  This step alone finds every missing link,
    and hardly any pair of a large group is left for it.
@@ -26,6 +27,8 @@ the estimated number of candidates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +38,9 @@ from starmart.llm.tokens import U64, mix, shingles
 from starmart.operators.graph import connected_components
 
 COUNTERS = 1 << 18
-HUBS = 2
+HUBS = 3
+HEAVY = 64
+FEW = 20
 
 
 def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -110,24 +115,57 @@ def _needed(percent: int) -> Column:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (x, y) whose whole sets are similar enough."""
+    """(src, dst): the components of those `pairs` whose whole sets are similar enough."""
     x = sets.select(F.col("id").alias("x"), F.col("shingles").alias("sx"))
     y = sets.select(F.col("id").alias("y"), F.col("shingles").alias("sy"))
     both = F.size(F.array_intersect("sx", "sy"))
-    return (
-        pairs.select("x", "y").join(x, "x").join(y, "y")
+    return stored(
+        pairs.select("x", "y", "cx", "cy").join(x, "x").join(y, "y")
         .where(both * (100 + percent) >= (F.size("sx") + F.size("sy")) * percent)
-        .select(F.col("x").alias("src"), F.col("y").alias("dst"))
+        .select(F.col("cx").alias("src"), F.col("cy").alias("dst")).distinct(),
+        "links",
     )
 
 
-def _relabel(entries: DataFrame, links: DataFrame) -> DataFrame:
+def _named(entries: DataFrame, links: DataFrame) -> DataFrame:
     """`entries` with the components that `links` merge, without shingles that now lie in one component."""
     merged = connected_components(links).select(F.col("node").alias("c"), "component")
-    named = entries.join(merged, "c", "left").withColumn("c", F.coalesce("component", "c")).drop("component")
-    named = stored(named, "entries")
+    named = stored(
+        entries.join(merged, "c", "left").withColumn("c", F.coalesce("component", "c")).select(entries.columns), "entries"
+    )
     open_ = named.groupBy("token").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo <> hi").select("token")
-    return stored(named.join(open_, "token"), "entries")
+    return named.join(open_, "token").select(entries.columns)
+
+
+_SIDES = ("x", "y", "nx", "ny", "px", "py", "cx", "cy")
+
+
+def _hub_pairs(entries: DataFrame, round_: int, percent: int) -> DataFrame:
+    """Pairs of each shingle's classes with a few of them, chosen anew in each round."""
+    keys = [F.xxhash64("id", F.lit(round_ * HUBS + k)) for k in range(HUBS)]
+    hubs = entries.groupBy("token").agg(F.array(*[F.min(F.struct(h.alias("h"), "id", "c", "n", "p")) for h in keys]).alias("hubs"))
+    hubs = hubs.select("token", F.explode("hubs").alias("hub"))
+    return (
+        entries.join(hubs, "token").where("c <> hub.c")
+        .select(F.col("id").alias("x"), F.col("hub.id").alias("y"), F.col("n").alias("nx"), F.col("hub.n").alias("ny"),
+                F.col("p").alias("px"), F.col("hub.p").alias("py"), F.col("c").alias("cx"), F.col("hub.c").alias("cy"))
+        .groupBy(*_SIDES).count()
+        # A hub need not be one for every common shingle, so fewer matches are enough here.
+        .where(F.col("count") * 4 >= _needed(percent))
+    )
+
+
+def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Every pair of classes in different components with enough common prefix shingles."""
+    x, y = (
+        entries.select("token", F.col("id").alias(s), F.col("n").alias(f"n{s}"), F.col("p").alias(f"p{s}"), F.col("c").alias(f"c{s}"))
+        for s in "xy"
+    )
+    alike = F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent
+    return (
+        x.join(y, (x.token == y.token) & (F.col("cx") < F.col("cy")) & alike)
+        .groupBy(*_SIDES).count().where(F.col("count") >= _needed(percent))
+    )
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -149,62 +187,35 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix")),
         "classes",
     )
-    entries = classes.select("id", F.explode("prefix").alias("token"))
-    repeated = stored(entries.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("token"), "repeated")
-    entries = stored(entries.join(repeated, "token"), "entries")
-    # A partner of any size shares at least as many prefix shingles as the prefix was lengthened by.
     sizes = classes.select("id", "n", F.size("prefix").cast("long").alias("p"))
-    able = stored(
-        entries.groupBy("id").agg(F.count(F.lit(1)).alias("matches")).join(sizes, "id")
-        .where(F.col("matches") >= F.col("p") - F.col("n") + F.ceil(F.col("n") * percent / F.lit(100)))
-        .select("id", "n", "p"),
-        "able",
-    )
+    entries = classes.select("id", F.explode("prefix").alias("token"))
+    repeated = stored(entries.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), "repeated")
+    entries = stored(entries.join(repeated, "token").join(sizes, "id").withColumn("c", F.col("id")), "entries")
 
     def whole(texts: list[bytes]) -> dict[str, object]:
         text, h = shingles(texts, width)
         return {"shingles": lists(h.view(np.int64), np.bincount(text, minlength=len(texts)))}
 
-    candidates = docs.join(able.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    sets = stored(map_texts(candidates, whole, "shingles array<bigint>").withColumnRenamed("doc_id", "id"), "sets")
-    entries = stored(entries.join(able, "id").withColumn("c", F.col("id")), "entries")
-
-    found = None
-    round_ = 0
-    while True:
-        hub = [
-            F.min(F.struct(F.xxhash64("id", F.lit(round_ * HUBS + k)).alias("h"), "id", "c", "n", "p")).alias(f"h{k}")
-            for k in range(HUBS)
-        ]
-        hubs = entries.groupBy("token").agg(*hub).select("token", F.explode(F.array(*[f"h{k}" for k in range(HUBS)])).alias("hub"))
-        pairs = (
-            entries.join(hubs, "token").where("c <> hub.c")
-            .select(F.col("id").alias("x"), F.col("hub.id").alias("y"), F.col("n").alias("nx"), F.col("hub.n").alias("ny"),
-                    F.col("p").alias("px"), F.col("hub.p").alias("py"), F.col("c").alias("cx"), F.col("hub.c").alias("cy"))
-            .groupBy("x", "y", "nx", "ny", "px", "py", "cx", "cy").count()
-            # A hub need not be one for every common shingle, so fewer matches are enough here.
-            .where(F.col("count") * 4 >= _needed(percent))
-        )
-        near = _component_links(pairs, sets, percent)
-        if near.isEmpty():
-            break
-        found = near if found is None else found.unionByName(near)
-        entries = _relabel(entries, near)
-        round_ += 1
-
-    x, y = (
-        entries.select("token", F.col("id").alias(s), F.col("n").alias(f"n{s}"), F.col("p").alias(f"p{s}"), F.col("c").alias(f"c{s}"))
-        for s in "xy"
-    )
-    alike = F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent
-    pairs = (
-        x.join(y, (x.token == y.token) & (F.col("cx") < F.col("cy")) & alike)
-        .groupBy("x", "y", "nx", "ny", "px", "py", "cx", "cy").count()
-        .where(F.col("count") >= _needed(percent))
-    )
-    rest = _component_links(pairs, sets, percent)
-    found = rest if found is None else found.unionByName(rest)
-    groups = connected_components(found).select(F.col("node").alias("id"), "component")
+    def sets(ids: DataFrame) -> DataFrame:
+        chosen = docs.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        return stored(map_texts(chosen, whole, "shingles array<bigint>").withColumnRenamed("doc_id", "id"), "sets")
+
+    links = []
+    heavy = entries.where(F.col("held") > HEAVY)
+    if not heavy.isEmpty():
+        heavy_sets = sets(heavy)
+        found = [0]
+        while len(found) == 1 or found[-1] * FEW > found[1]:
+            near = _links(_hub_pairs(heavy, len(links), percent), heavy_sets, percent)
+            found.append(near.count())
+            if found[-1]:
+                links.append(near)
+                heavy = stored(_named(heavy, near), "heavy")
+    if links:
+        entries = _named(entries, reduce(DataFrame.unionByName, links))
+    pairs = stored(_all_pairs(entries, percent), "pairs")
+    links.append(_links(pairs, sets(pairs.select(F.explode(F.array("x", "y")).alias("id"))), percent))
+    groups = connected_components(reduce(DataFrame.unionByName, links)).select(F.col("node").alias("id"), "component")
     names = classes.select("a", "b", "id").join(groups, "id", "left").select("a", "b", F.coalesce("component", "id").alias("component"))
     return (
         keyed.select("doc_id", "n", "a", "b").join(stored(names, "names"), ["a", "b"], "left")
@@ -212,15 +223,6 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def _component_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verified links between the components (cx, cy) of `pairs`."""
-    pairs = stored(pairs.select("x", "y", "cx", "cy"), "pairs")
-    links = _links(pairs, sets, percent).select(F.col("src").alias("x"), F.col("dst").alias("y"))
-    return stored(
-        pairs.join(links, ["x", "y"]).select(F.col("cx").alias("src"), F.col("cy").alias("dst")).distinct(), "links"
-    )
-
-
 def ngram_jaccard_join(spark, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85 percent or more."""
     return similar_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), width=4, percent=85)
