@@ -38,7 +38,7 @@ from starmart.llm.tokens import U64, mix, shingles
 from starmart.operators.graph import connected_components
 
 COUNTERS = 1 << 18
-HUBS = 3
+HUBS = 2
 HEAVY = 64
 FEW = 20
 
@@ -127,14 +127,31 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _named(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """`entries` with the components that `links` merge, without shingles that now lie in one component."""
-    merged = connected_components(links).select(F.col("node").alias("c"), "component")
-    named = stored(
-        entries.join(merged, "c", "left").withColumn("c", F.coalesce("component", "c")).select(entries.columns), "entries"
-    )
-    open_ = named.groupBy("token").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo <> hi").select("token")
-    return named.join(open_, "token").select(entries.columns)
+def _open(entries: DataFrame) -> DataFrame:
+    """`entries` without shingles whose classes all lie in one component."""
+    mixed = entries.groupBy("token").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo <> hi").select("token")
+    return entries.join(mixed, "token").select(entries.columns)
+
+
+def _named(entries: DataFrame, names: DataFrame) -> DataFrame:
+    """`entries` with the components that `names` (c, component) gives."""
+    return entries.join(names, "c", "left").withColumn("c", F.coalesce("component", "c")).select(entries.columns)
+
+
+def _follow_hubs(entries: DataFrame, links: DataFrame, round_: int) -> DataFrame:
+    """`entries` with every component under the name of the hub of lowest hash that it links to.
+
+    One step joins most of a group, and the rest is left to the next round.
+    """
+    rank = lambda c: F.xxhash64(c, F.lit(round_ * HUBS))
+    first = links.groupBy(F.col("src").alias("c")).agg(F.min(F.struct(rank("dst").alias("h"), "dst")).alias("hub"))
+    return _named(entries, first.where(F.col("hub.h") < rank("c")).select("c", F.col("hub.dst").alias("component")))
+
+
+def _often(entries: DataFrame, percent: int) -> DataFrame:
+    """`entries` of the classes that hold enough of these shingles to be compared with a hub."""
+    own = entries.groupBy("id", "n", "p").count().where(F.col("count") * 4 >= F.col("p") - F.col("n") + F.ceil(F.col("n") * percent / F.lit(100)))
+    return entries.join(own.select("id"), "id", "left_semi").select(entries.columns)
 
 
 _SIDES = ("x", "y", "nx", "ny", "px", "py", "cx", "cy")
@@ -201,7 +218,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         return stored(map_texts(chosen, whole, "shingles array<bigint>").withColumnRenamed("doc_id", "id"), "sets")
 
     links = []
-    heavy = entries.where(F.col("held") > HEAVY)
+    heavy = stored(_often(entries.where(F.col("held") > HEAVY), percent), "heavy")
     if not heavy.isEmpty():
         heavy_sets = sets(heavy)
         found = [0]
@@ -209,10 +226,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             near = _links(_hub_pairs(heavy, len(links), percent), heavy_sets, percent)
             found.append(near.count())
             if found[-1]:
+                heavy = stored(_open(_follow_hubs(heavy, near, len(links))), "heavy")
                 links.append(near)
-                heavy = stored(_named(heavy, near), "heavy")
     if links:
-        entries = _named(entries, reduce(DataFrame.unionByName, links))
+        merged = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "c")
+        entries = stored(_named(entries, merged), "entries")
+    entries = _open(entries)
     pairs = stored(_all_pairs(entries, percent), "pairs")
     links.append(_links(pairs, sets(pairs.select(F.explode(F.array("x", "y")).alias("id"))), percent))
     groups = connected_components(reduce(DataFrame.unionByName, links)).select(F.col("node").alias("id"), "component")
