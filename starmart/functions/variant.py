@@ -74,17 +74,21 @@ def string_or_null(x: Column) -> Column:
     return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
 
 
+DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def number_or_null(x: Column) -> Column:
     """A truthy JSON number or numeric string as DOUBLE, else NULL.
 
     Numeric zero is falsy and gives NULL, while the string "0" is truthy and gives
-    0.0; booleans, non-numeric strings and containers give NULL.
+    0.0; booleans, other strings and containers give NULL.  A numeric string is a
+    decimal number with an optional exponent, so "4d", "0x1p3" and "NaN" are none.
     """
     t = F.schema_of_variant(x)
     is_number = t.isNotNull() & ~t.isin("STRING", "BOOLEAN", "VOID") & ~t.startswith("ARRAY") & ~t.startswith("OBJECT")
     as_double = F.try_variant_get(x, "$", "double")
     return F.when(is_number & (as_double != 0), as_double).when(
-        (t == "STRING") & (F.try_variant_get(x, "$", "string") != ""),
+        (t == "STRING") & F.try_variant_get(x, "$", "string").rlike(DECIMAL),
         F.try_variant_get(x, "$", "string").try_cast("double"),
     )
 
@@ -108,5 +112,12 @@ def joined_strings_or_null(x: Column, sep: str = ", ") -> Column:
 
 
 def nested_strings_or_null(x: Column) -> Column:
-    """An array of arrays of strings (such as opening hours), else NULL."""
-    return F.try_variant_get(x, "$", "array<array<string>>")
+    """An array of arrays of strings (such as opening hours), else NULL; a NULL string is allowed."""
+    is_text = lambda e: e.isNull() | F.schema_of_variant(e).isin("STRING", "VOID")
+    lists = F.try_variant_get(x, "$", "array<variant>")
+    inner = F.transform(lists, lambda e: F.try_variant_get(e, "$", "array<variant>"))
+    return F.when(
+        F.forall(lists, lambda e: F.schema_of_variant(e).startswith("ARRAY"))
+        & F.forall(inner, lambda e: F.forall(e, is_text)),
+        F.try_variant_get(x, "$", "array<array<string>>"),
+    )

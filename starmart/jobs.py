@@ -391,25 +391,14 @@ def _landing_cutoffs(lines: DataFrame, runs: int) -> list:
 
 
 def _apply_in_runs(spark: SparkSession, store, rows: DataFrame, merge, runs: int):
-    """Applies the drops of `rows` in `runs` successive runs of whole landing days, then the last run again.
-
-    Cuts fall between UTC days, so a drop (one landing day) is never split
-    across runs; the ledger records whole drops.
-    """
+    """Applies `rows` in `runs` successive runs by landing time, then the last run again."""
     shared_dir(spark)
     rows = rows.checkpoint(eager=True)
-    cutoffs = [c.date() for c in _landing_cutoffs(rows, runs)]
-    day = F.to_date("landed_at")
+    cutoffs = _landing_cutoffs(rows, runs)
     table = None
-    lo = None
-    for i, cut in enumerate(cutoffs + cutoffs[-1:]):
-        window = rows.where(day <= F.lit(cut))
-        if lo is not None:
-            window = window.where(day > F.lit(lo))
-        current, _ = history.apply_drops(spark, store, window, merge)
+    for cut in cutoffs + cutoffs[-1:]:
+        current, _ = history.apply_drops(spark, store, rows.where(F.col("landed_at") <= F.lit(cut)), merge)
         table = current if current is not None else table
-        if i < len(cutoffs) - 1:
-            lo = cut
     return table
 
 
@@ -433,7 +422,9 @@ def business_dim_upsert(spark: SparkSession, tables_dir: str, runs: int = 3) ->
 def business_history_scd2(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
     """Versioned history of business attributes, merged drop by drop."""
     store = VersionedTable(spark, run_dir(spark, "business-history"))
-    return _apply_in_runs(spark, store, _businesses(spark, tables_dir, context=True), history.merge_history, runs)
+    return _apply_in_runs(spark, store, _businesses(spark, tables_dir, context=True), history.merge_history, runs).select(
+        history.HISTORY_COLUMNS
+    )
 
 
 def incremental_review_append(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:

@@ -17,7 +17,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -27,6 +26,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None while nothing exists there; a damaged table still raises."""
+    fs, p = _fs(spark, path)
+    return spark.read.parquet(path) if fs.exists(p) else None
+
+
 def _committed_numbers(spark: SparkSession, parent: str, prefix: str, marker_sub: str) -> list[int]:
     """Numbers n of ``parent/<prefix>=n`` folders whose ``marker_sub/_SUCCESS`` exists."""
     fs, p = _fs(spark, parent)
@@ -106,8 +111,3 @@ class BatchLog:
         data.write.mode("overwrite").parquet(f"{self.root}/data/batch={n}")
         ledger.write.mode("overwrite").parquet(f"{self.root}/ledger/batch={n}")
         return n
-
-
-def drop_id(landed_at_col: str = "landed_at"):
-    """A landing drop: the UTC date the files landed."""
-    return F.to_date(F.col(landed_at_col))

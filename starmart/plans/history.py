@@ -1,9 +1,9 @@
 """Tables kept current drop by drop: upserts, attribute history and incremental appends.
 
-A *drop* is the set of files that landed on one UTC day.  Every merge here is
-order-aware (it compares arrival keys ``(landed_at, path, line_no)``), so a batch
-of several drops merges exactly like the same drops applied one by one, and
-the ledger of applied drops makes re-applying a drop a no-op.
+A *drop* is a set of newly landed files.  Every merge here is order-aware (it
+compares arrival keys ``(landed_at, path, line_no)``), so a batch of several
+drops merges like the same drops applied one by one, in any order, and the
+ledger of merged files makes re-applying a file a no-op.
 
 Merges are expressed as a union of the current table with the drop's rows
 followed by one aggregation or window per key; nothing is collected.
@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.operators.versioned import BatchLog, VersionedTable, drop_id
+from starmart.operators.versioned import BatchLog, VersionedTable
 
 ARRIVAL = ("landed_at", "path", "line_no")
 
@@ -79,25 +79,25 @@ def merge_users(current: DataFrame | None, reviews: DataFrame) -> DataFrame:
     )
 
 
-LEDGER_SCHEMA = StructType([StructField("drop", DateType())])
+PATH_LEDGER = StructType([StructField("path", StringType())])
 
 
 def apply_drops(
     spark: SparkSession, store: VersionedTable, rows: DataFrame, merge
 ) -> tuple[DataFrame, int | None]:
-    """Merges the drops of `rows` not yet in the store's ledger and commits a new version.
+    """Merges the files of `rows` not yet in the store's ledger and commits a new version.
 
-    Returns (current table, committed version or None when nothing was new).
+    The ledger holds one row per file, so a file that lands after others of its
+    day is merged like any other, and none counts twice.  Returns (current
+    table, committed version or None when nothing was new).
     """
     state = store.read()
-    current, ledger = (state if state else (None, spark.createDataFrame([], LEDGER_SCHEMA)))
-    tagged = rows.withColumn("drop", drop_id())
-    fresh = tagged.join(ledger, "drop", "left_anti")
-    new_drops = fresh.select("drop").distinct()
-    if new_drops.isEmpty():
+    current, ledger = (state if state else (None, spark.createDataFrame([], PATH_LEDGER)))
+    fresh = rows.join(ledger, "path", "left_anti")
+    new_files = fresh.select("path").distinct()
+    if new_files.isEmpty():
         return current, None
-    merged = merge(current, fresh.drop("drop"))
-    v = store.commit(merged, ledger.unionByName(new_drops))
+    v = store.commit(merge(current, fresh), ledger.unionByName(new_files))
     table, _ = store.read()
     return table, v
 
@@ -106,6 +106,7 @@ def apply_drops(
 
 
 TRACKED = ["business_name", "address", "price", "hours", "category", "state"]
+HISTORY_COLUMNS = ["gmap_id", "version", *TRACKED, "valid_from", "valid_to", "is_current"]
 
 
 def _changed(a: dict, b: dict):
@@ -119,69 +120,43 @@ def _changed(a: dict, b: dict):
 def merge_history(history: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Versioned history (SCD type 2) of the tracked attributes per gmap_id.
 
-    Change points are found in two levels so a business with a very large
-    number of lines never sends them all to one task: first within each file
-    (a file's lines are contiguous in arrival order), keeping each file's first
-    line and lines that differ from their predecessor; then per business over
-    those few candidate rows, seeded with the business's open version.
+    Change points are found in two levels, so a business with a very large
+    number of lines is spread over its files: first within each file, keeping
+    its first line and the lines that differ from the one before; then per
+    business over those few rows.  A stored version takes part with its first
+    and last sighting, so a file that landed earlier than the stored versions
+    still opens a version at its own place.  ``_from`` and ``_seen`` hold these
+    sightings.
     """
-    new = rows.where(F.col("gmap_id").isNotNull()).select(
-        "gmap_id", *TRACKED, "landed_at", "path", "line_no",
-        F.lit(False).alias("_seed"), F.lit(None).cast("int").alias("_base"),
-    )
+    new = rows.where(F.col("gmap_id").isNotNull()).withColumn("at", _arrival())
     in_file = Window.partitionBy("gmap_id", "path").orderBy("line_no")
-    prev = {c: F.lag(c).over(in_file) for c in TRACKED}
-    first_in_file = F.row_number().over(in_file) == 1
-    candidates = new.withColumn("_first_in_file", first_in_file).withColumn(
-        "_differs_in_file", _changed({c: F.col(c) for c in TRACKED}, prev)
-    ).where(F.col("_first_in_file") | F.col("_differs_in_file"))
-
+    first = F.row_number().over(in_file) == 1
+    differs = _changed({c: F.col(c) for c in TRACKED}, {c: F.lag(c).over(in_file) for c in TRACKED})
+    seen = new.withColumn("_kept", first | differs).where("_kept").select("gmap_id", *TRACKED, "at")
+    untouched = None
     if history is not None:
-        seeds = history.where(F.col("is_current")).select(
-            "gmap_id", *TRACKED, F.col("valid_from").alias("landed_at"),
-            F.lit(None).cast("string").alias("path"), F.lit(None).cast("long").alias("line_no"),
-            F.lit(True).alias("_seed"), F.col("version").alias("_base"),
-            F.lit(True).alias("_first_in_file"), F.lit(False).alias("_differs_in_file"),
+        ids = seen.select("gmap_id").distinct()
+        untouched = history.join(ids, "gmap_id", "left_anti")
+        known = history.join(ids, "gmap_id", "left_semi")
+        seen = seen.unionByName(
+            known.select("gmap_id", *TRACKED, F.explode(F.array_distinct(F.array("_from", "_seen"))).alias("at"))
         )
-        candidates = candidates.unionByName(seeds)
-
-    per_business = Window.partitionBy("gmap_id").orderBy(
-        F.col("_seed").desc(), "landed_at", "path", "line_no"
-    )
-    prev_b = {c: F.lag(c).over(per_business) for c in TRACKED}
-    is_first = F.row_number().over(per_business) == 1
-    opens = (
-        F.when(F.col("_seed"), F.lit(False))
-        .when(is_first, F.lit(True))
-        .when(F.col("_first_in_file"), _changed({c: F.col(c) for c in TRACKED}, prev_b))
-        .otherwise(F.col("_differs_in_file"))
-    )
-    flagged = candidates.withColumn("_opens", opens)
-    running = Window.partitionBy("gmap_id").orderBy(F.col("_seed").desc(), "landed_at", "path", "line_no").rowsBetween(
-        Window.unboundedPreceding, 0
+    order = Window.partitionBy("gmap_id").orderBy("at")
+    opens = (F.row_number().over(order) == 1) | _changed({c: F.col(c) for c in TRACKED}, {c: F.lag(c).over(order) for c in TRACKED})
+    versions = (
+        seen.withColumn("_opens", opens.cast("int")).withColumn("version", F.sum("_opens").over(order).cast("int"))
+        .groupBy("gmap_id", "version")
+        .agg(F.min_by(F.struct(*TRACKED), "at").alias("v"), F.min("at").alias("_from"), F.max("at").alias("_seen"))
     )
-    base = F.coalesce(F.max("_base").over(Window.partitionBy("gmap_id")), F.lit(0))
-    versioned = flagged.withColumn(
-        "version", (base + F.sum(F.col("_opens").cast("int")).over(running)).cast("int")
-    ).where(F.col("_opens") | F.col("_seed"))
-
     by_version = Window.partitionBy("gmap_id").orderBy("version")
-    fresh = versioned.select(
-        "gmap_id", "version", *TRACKED, F.col("landed_at").alias("valid_from"),
-    ).withColumn("valid_to", F.lead("valid_from").over(by_version)).withColumn(
-        "is_current", F.col("valid_to").isNull()
-    )
-    cols = ["gmap_id", "version", *TRACKED, "valid_from", "valid_to", "is_current"]
-    if history is None:
-        return fresh.select(*cols)
-    return history.where(~F.col("is_current")).select(*cols).unionByName(fresh.select(*cols))
+    out = versions.select("gmap_id", "version", "v.*", F.col("_from.landed_at").alias("valid_from"), "_from", "_seen")
+    out = out.withColumn("valid_to", F.lead("valid_from").over(by_version)).withColumn("is_current", F.lead("version").over(by_version).isNull())
+    out = out.select(*HISTORY_COLUMNS, "_from", "_seen")
+    return out if untouched is None else out.unionByName(untouched.select(out.columns))
 
 
 # ---------------------------------------------------------------- incremental append
 
-PATH_LEDGER = StructType([StructField("path", StringType())])
-
-
 def append_new_files(spark: SparkSession, log: BatchLog, lines: DataFrame, normalize_fn) -> int | None:
     """Appends the normalised rows of files not loaded before; returns the batch number or None.
 

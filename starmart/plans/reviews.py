@@ -171,11 +171,14 @@ def business_hours_long(businesses: DataFrame) -> DataFrame:
 
 
 def geo_cell_density(businesses: DataFrame) -> DataFrame:
-    """Distinct business ids per one-degree latitude/longitude cell of the business dimension's rows."""
+    """Distinct business ids per one-degree latitude/longitude cell of the business dimension's rows.
+
+    Coordinates too large for a whole number lie in no cell and are left out.
+    """
     b = businesses.where(F.col("gmap_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     cells = b.select(
-        F.floor("latitude").cast("int").alias("lat_cell"), F.floor("longitude").cast("int").alias("lon_cell"), "gmap_id"
-    ).distinct()
+        F.floor("latitude").try_cast("int").alias("lat_cell"), F.floor("longitude").try_cast("int").alias("lon_cell"), "gmap_id"
+    ).where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull()).distinct()
     return cells.groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("businesses"))
 
 

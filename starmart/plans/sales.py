@@ -137,7 +137,7 @@ def rolling_product_revenue(priced: DataFrame, days: int = 7) -> DataFrame:
         F.sum("line_amount").alias("day_revenue")
     )
     w = Window.partitionBy("product_id").orderBy(F.unix_date("order_day")).rangeBetween(-(days - 1), 0)
-    return daily.select("product_id", "order_day", "day_revenue", F.sum("day_revenue").over(w).alias(f"revenue_{days}d"))
+    return daily.select("product_id", "order_day", "day_revenue", F.sum("day_revenue").over(w).cast("decimal(31,2)").alias(f"revenue_{days}d"))
 
 
 def revenue_rollup(priced: DataFrame) -> DataFrame:

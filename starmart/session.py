@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -26,12 +27,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local tests, a fresh temporary folder is
-    created and registered as the checkpoint folder.
+    When the session names none and runs on one machine, as in local tests, a
+    fresh temporary folder is created and registered as the checkpoint folder.
+    On a cluster it must be set, since executors don't see each other's disks.
     """
     sc = spark.sparkContext
     base = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not base:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="starmart-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)

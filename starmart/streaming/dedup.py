@@ -1,4 +1,4 @@
-"""Removing resent reviews from the landing stream with bounded state.
+"""Removing resent reviews from the landing stream.
 
 Reviews are copies when user_id, gmap_id and review_time are all equal and
 non-NULL; of each group only the first arrival, by (landed_at, path, line_no),
@@ -11,71 +11,59 @@ operations:
   a partial-then-final aggregation, so a key with a great many copies is
   combined on the map side rather than sent whole to one task;
 * keys already seen in earlier batches are removed with an anti-join against
-  the key store, of which only the day partitions inside the `horizon` are
-  read, so the state a batch consults is bounded by the horizon, not by the
-  stream's history;
+  the key store.  Copies share their review time, so the store is partitioned
+  by the month of review time and a batch reads only the months it holds;
 * the kept rows and the batch's new keys are written to ``batch=<id>``
   folders, overwritten if Spark retries the batch, and the key store is read
   only for batches before the current one, so a retry sees what the first
   attempt saw.
-
-A copy arriving more than `horizon` after its first arrival would pass; resends
-land in the same or the next day's drop, so the default of seven days covers
-them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from starmart.operators import normalize
+from starmart.operators.versioned import read_if_written
 
+MONTH_MS = 30 * 86_400_000
 KEY = ["user_id", "gmap_id", "review_time"]
 ROW_COLUMNS = normalize.REVIEW_COLUMNS
 
 
-def _seen_keys(spark: SparkSession, out: str, batch_id: int, since: dt.date) -> DataFrame | None:
-    try:
-        seen = spark.read.parquet(f"{out}/keys")
-    except AnalysisException:
-        return None
-    return seen.where((F.col("batch") < batch_id) & (F.col("day") >= F.lit(since))).select(*KEY)
+def _month() -> Column:
+    """Thirty-day span of the review time, also for times outside the calendar."""
+    return F.floor(F.col("review_time") / MONTH_MS)
 
 
-def dedup_batch(batch: DataFrame, batch_id: int, out: str, horizon_days: int = 7) -> None:
+def dedup_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Keeps the first arrival of every key in one micro-batch of reviews and records the new keys."""
     spark = batch.sparkSession
     reviews = batch.persist()
     has_key = F.col("user_id").isNotNull() & F.col("gmap_id").isNotNull() & F.col("review_time").isNotNull()
     firsts = reviews.where(has_key).groupBy(*KEY).agg(
-        F.min_by(F.struct(*ROW_COLUMNS, "landed_at"), F.struct("landed_at", "path", "line_no")).alias("r")
+        F.min_by(F.struct(*ROW_COLUMNS), F.struct("landed_at", "path", "line_no")).alias("r")
     ).select("r.*")
-    earliest = reviews.agg(F.min("landed_at")).first()[0]
-    if earliest is not None:
-        since = (earliest - dt.timedelta(days=horizon_days)).date()
-        seen = _seen_keys(spark, out, batch_id, since)
-        if seen is not None:
-            firsts = firsts.join(seen, KEY, "left_anti")
+    seen = read_if_written(spark, f"{out}/keys")
+    if seen is not None:
+        months = [r.month for r in reviews.where(has_key).select(_month().alias("month")).distinct().collect()]
+        firsts = firsts.join(seen.where((F.col("batch") < batch_id) & F.col("month").isin(months)).select(*KEY), KEY, "left_anti")
     firsts = firsts.persist()
     kept = firsts.select(*ROW_COLUMNS).unionByName(reviews.where(~has_key).select(*ROW_COLUMNS))
     kept.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
-    firsts.select(*KEY, F.to_date("landed_at").alias("day")).write.mode("overwrite").partitionBy("day").parquet(
-        f"{out}/keys/batch={batch_id}"
-    )
+    keys = firsts.select(*KEY, _month().alias("month"))
+    keys.repartition("month").write.mode("overwrite").partitionBy("month").parquet(f"{out}/keys/batch={batch_id}")
     firsts.unpersist()
     reviews.unpersist()
 
 
-def start_dedup(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False, horizon_days: int = 7) -> StreamingQuery:
+def start_dedup(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Starts the dedup job over a stream of landed lines; kept reviews go to ``out/rows``."""
     reviews = normalize.normalize_reviews(lines, context=True).select(*ROW_COLUMNS, "landed_at")
     w = reviews.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: dedup_batch(df, batch_id, out, horizon_days)
+        lambda df, batch_id: dedup_batch(df, batch_id, out)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

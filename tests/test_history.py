@@ -1,7 +1,9 @@
+import datetime as dt
 from collections import Counter, defaultdict
 
 from starmart import jobs
 from starmart.operators import normalize
+from starmart.operators.versioned import VersionedTable
 from starmart.plans import history
 from tests import reference as R
 from tests.conftest import data_dir
@@ -86,21 +88,51 @@ def test_star_rerun_counts_match_clean_run(spark):
     }
 
 
-def test_runs_never_split_a_landing_day(spark, tmp_path):
-    import datetime as dt
+HOUR = dt.timedelta(hours=1)
+T0 = dt.datetime(2024, 1, 1)
 
-    from starmart.operators.versioned import VersionedTable
 
-    day1, day2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
-    rows = spark.createDataFrame(
-        [
-            ("p1", 1, day1, "u1", "Ann"),
-            ("p2", 1, day1 + dt.timedelta(hours=23), "u1", "Anne"),
-            ("p3", 1, day2 + dt.timedelta(hours=12), "u2", "Bo"),
-        ],
-        "path string, line_no long, landed_at timestamp, user_id string, name string",
+def _apply_twice(spark, folder, schema, merge, *runs):
+    """The table after each run is applied, with the last run applied once more."""
+    store = VersionedTable(spark, str(folder))
+    for rows in [*runs, runs[-1]]:
+        table, _ = history.apply_drops(spark, store, spark.createDataFrame(rows, schema), merge)
+    return table
+
+
+def test_user_file_landing_later_the_same_day_counts_once(spark, tmp_path):
+    schema = "path string, line_no long, landed_at timestamp, user_id string, name string"
+    table = _apply_twice(
+        spark, tmp_path, schema, history.merge_users,
+        [("p1", 1, T0, "u1", "Ann")], [("p1", 1, T0, "u1", "Ann"), ("p2", 1, T0 + 6 * HOUR, "u1", "Anne")],
+    )
+    assert [(r.latest_name, r.reviews) for r in table.collect()] == [("Anne", 2)]
+
+
+def _business(path, landed_at, name):
+    row = dict.fromkeys(history.BUSINESS_VALUE_COLUMNS)
+    return {**row, "gmap_id": "b", "business_name": name, "path": path, "line_no": 1, "landed_at": landed_at}
+
+
+def _business_table(spark, folder, merge, *runs):
+    like = normalize.normalize_businesses(spark.read.parquet(f"{data_dir('sf0.001')}/raw_lines.parquet"), context=True)
+    names = like.columns
+    rows = [[tuple(_business(*r).get(c) for c in names) for r in run] for run in runs]
+    return _apply_twice(spark, folder, like.schema, merge, *rows)
+
+
+def test_business_file_landing_later_the_same_day_counts(spark, tmp_path):
+    table = _business_table(spark, tmp_path, history.merge_businesses, [("p1", T0, "Old")], [("p2", T0 + 6 * HOUR, "New")])
+    assert [r.business_name for r in table.collect()] == ["New"]
+
+
+def test_history_takes_files_in_any_order(spark, tmp_path):
+    table = _business_table(
+        spark, tmp_path, history.merge_history,
+        [("p2", T0 + 6 * HOUR, "B"), ("p4", T0 + 9 * HOUR, "B")], [("p1", T0, "A")], [("p3", T0 + 8 * HOUR, "C")],
     )
-    store = VersionedTable(spark, str(tmp_path / "users"))
-    table = jobs._apply_in_runs(spark, store, rows, history.merge_users, runs=3)
-    got = {r.user_id: (r.latest_name, r.reviews) for r in table.collect()}
-    assert got == {"u1": ("Anne", 2), "u2": ("Bo", 1)}
+    got = [(r.version, r.business_name, r.valid_from, r.valid_to, r.is_current) for r in table.orderBy("version").collect()]
+    assert got == [
+        (1, "A", T0, T0 + 6 * HOUR, False), (2, "B", T0 + 6 * HOUR, T0 + 8 * HOUR, False),
+        (3, "C", T0 + 8 * HOUR, T0 + 9 * HOUR, False), (4, "B", T0 + 9 * HOUR, None, True),
+    ]
