@@ -153,14 +153,21 @@ class Network:
 
 
 def labelled_findings(docs: DataFrame, most: int = EXAMPLES) -> DataFrame:
-    """(codes, secret): at most `most` findings of the patterns and as many other long runs without a digit, drawn by hash."""
+    """(codes, secret): at most `most` findings of the patterns and as many other long runs without a digit, drawn by hash.
+
+    Each is given with its surroundings and without, so that the network also
+    learns what secrets look like where no word announces them.
+    """
 
     def find(texts: list[bytes]) -> dict[str, object]:
         out = []
         for text, known, rest in candidates(texts):
             plain = [s for s in rest if not re.search(r"[0-9]", text[s.start : s.end])]
-            codes = _codes(text, known + plain)
-            out.append([{"codes": c.tobytes(), "secret": k < len(known)} for k, c in enumerate(codes)])
+            values = [Finding(s.kind, *ASSIGN.match(text, s.start).span(2)) if s.kind == "assign" else s for s in known]
+            codes = _codes(text, values + plain)
+            bare = codes.copy()
+            bare[:, :BEFORE] = bare[:, BEFORE + INSIDE :] = 0
+            out.append([{"codes": c.tobytes(), "secret": k < len(known)} for both in (codes, bare) for k, c in enumerate(both)])
         return {"found": pa.array(out, pa.list_(pa.struct([("codes", pa.binary()), ("secret", pa.bool_())])))}
 
     found = map_texts(docs, find, "found array<struct<codes: binary, secret: boolean>>", ()).select(F.inline("found")).distinct()

@@ -138,28 +138,34 @@ def _named(entries: DataFrame, names: DataFrame) -> DataFrame:
     return entries.join(names, "c", "left").withColumn("c", F.coalesce("component", "c")).select(entries.columns)
 
 
-def _follow_hubs(entries: DataFrame, links: DataFrame, round_: int) -> DataFrame:
-    """`entries` with every component under the name of the hub of lowest hash that it links to.
+def _follow_hubs(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """`entries` with every component under the name of the hub that most others link to, of those it links to.
 
     One step joins most of a group, and the rest is left to the next round.
     """
-    rank = lambda c: F.xxhash64(c, F.lit(round_ * HUBS))
-    first = links.groupBy(F.col("src").alias("c")).agg(F.min(F.struct(rank("dst").alias("h"), "dst")).alias("hub"))
-    return _named(entries, first.where(F.col("hub.h") < rank("c")).select("c", F.col("hub.dst").alias("component")))
+    hubs = links.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+    every = links.join(hubs, "dst").select(F.col("src").alias("c"), "dst", "n").unionByName(hubs.select(F.col("dst").alias("c"), "dst", "n"))
+    return _named(entries, every.groupBy("c").agg(F.max_by("dst", F.struct("n", "dst")).alias("component")))
 
 
 def _often(entries: DataFrame, percent: int) -> DataFrame:
-    """`entries` of the classes that hold enough of these shingles to be compared with a hub."""
-    own = entries.groupBy("id", "n", "p").count().where(F.col("count") * 4 >= F.col("p") - F.col("n") + F.ceil(F.col("n") * percent / F.lit(100)))
-    return entries.join(own.select("id"), "id", "left_semi").select(entries.columns)
+    """`entries` of the classes that hold enough of these shingles to be compared with a hub, and how many, as ``common``."""
+    own = entries.groupBy("id", "n", "p").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") * 4 >= F.col("p") - F.col("n") + F.ceil(F.col("n") * percent / F.lit(100)))
+    return entries.join(own.select("id", "common"), "id")
 
 
 _SIDES = ("x", "y", "nx", "ny", "px", "py", "cx", "cy")
 
 
 def _hub_pairs(entries: DataFrame, round_: int, percent: int) -> DataFrame:
-    """Pairs of each shingle's classes with a few of them, chosen anew in each round."""
-    keys = [F.xxhash64("id", F.lit(round_ * HUBS + k)) for k in range(HUBS)]
+    """Pairs of each shingle's classes with a few of them, chosen anew in each round.
+
+    Copies with few changes hold most of their group's common shingles and are
+    close to most of the group, so they come first.  Later rounds take classes
+    that no hub has reached, in random order.
+    """
+    chance = [F.xxhash64("id", F.lit(round_ * HUBS + k)) for k in range(HUBS)]
+    keys = [F.struct((F.col("c") != F.col("id") if round_ else -F.col("common")).alias("first"), c.alias("then")) for c in chance]
     hubs = entries.groupBy("token").agg(F.array(*[F.min(F.struct(h.alias("h"), "id", "c", "n", "p")) for h in keys]).alias("hubs"))
     hubs = hubs.select("token", F.explode("hubs").alias("hub"))
     return (
@@ -226,7 +232,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             near = _links(_hub_pairs(heavy, len(links), percent), heavy_sets, percent)
             found.append(near.count())
             if found[-1]:
-                heavy = stored(_open(_follow_hubs(heavy, near, len(links))), "heavy")
+                heavy = stored(_open(_follow_hubs(heavy, near)), "heavy")
                 links.append(near)
     if links:
         merged = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "c")
