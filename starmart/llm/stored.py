@@ -45,7 +45,7 @@ def map_texts(
                 yield pa.RecordBatch.from_pydict(columns | function(texts))
 
     fields = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept)
-    return df.select(*kept, "text").mapInArrow(run, f"{fields}, {schema}" if kept else schema)
+    return df.select(*dict.fromkeys([*kept, "text"])).mapInArrow(run, f"{fields}, {schema}" if kept else schema)
 
 
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
