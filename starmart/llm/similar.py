@@ -21,8 +21,12 @@ the estimated number of candidates.
    which is linear in the group.  This repeats, with other hubs, until a round
    finds few links.
 5. Classes that still lie in different components are compared wherever their
-   common prefix shingles suffice.  This step alone finds every missing link,
-   and hardly any pair of a large group is left for it.
+   common prefix shingles suffice.  This step alone finds every missing link.
+
+A large group also has members just too far from the rest to link.  They share
+its common shingles with every other member, yet hold many rare ones.  Two
+classes with no rare shingle in common can share at most what is not rare in
+either, which rules out nearly all of these pairs before they are listed.
 """
 
 from __future__ import annotations
@@ -83,9 +87,12 @@ def prefix_length(order: np.ndarray, percent: int) -> int:
 
 
 def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n, a, b, prefix): set size, 128-bit digest of the set, and the shingles to index."""
+    """(doc_id, n, a, b, rare, prefix): set size, 128-bit digest of the set, and the shingles to index.
+
+    The first `rare` shingles of a prefix are those whose cell counts no more than nine tenths of all cells do.
+    """
     counts = shingle_counts(docs, width)
-    excess = np.maximum(counts - int(np.median(counts)), 0)
+    excess = np.maximum(counts - int(np.quantile(counts, 0.9)), 0)
     shared = docs.sparkSession.sparkContext.broadcast(excess)
 
     def prefix(texts: list[bytes]) -> dict[str, object]:
@@ -93,19 +100,22 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
         held = shared.value[(h >> U64(46)).astype(np.int64)]
         a, b = np.cumsum(np.r_[U64(0), mix(h)], dtype=U64), np.cumsum(np.r_[U64(0), mix(h ^ U64(0x5BD1E995))], dtype=U64)
-        out = []
+        out, rare = [], []
         for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
             # Hashes are sorted already, so a stable sort by count makes one order for all documents.
             order = np.argsort(held[lo:hi], kind="stable")
-            out.append(h[lo:hi][order[: prefix_length(held[lo:hi][order], percent)]] if hi > lo else h[:0])
+            order = order[: prefix_length(held[lo:hi][order], percent)] if hi > lo else order
+            out.append(h[lo:hi][order])
+            rare.append(np.count_nonzero(held[lo:hi][order] == 0))
         return {
             "n": np.diff(bounds),
             "a": (a[bounds[1:]] - a[bounds[:-1]]).view(np.int64),
             "b": (b[bounds[1:]] - b[bounds[:-1]]).view(np.int64),
+            "rare": np.array(rare, np.int64),
             "prefix": lists(np.concatenate(out).view(np.int64), np.array([len(x) for x in out])),
         }
 
-    return map_texts(docs, prefix, "n bigint, a bigint, b bigint, prefix array<bigint>")
+    return map_texts(docs, prefix, "n bigint, a bigint, b bigint, rare bigint, prefix array<bigint>")
 
 
 def _needed(percent: int) -> Column:
@@ -178,16 +188,58 @@ def _hub_pairs(entries: DataFrame, round_: int, percent: int) -> DataFrame:
     )
 
 
+def _with_rest(entries: DataFrame, percent: int) -> DataFrame:
+    """`entries` with ``rest``, how many shingles of the whole set are not known to be rare, and ``close``.
+
+    A shingle is rare when its cell counts few and at most `HEAVY` classes index it.
+    A class is close when another of its size could be similar without a common rare shingle.
+    If a prefix ends among the rare shingles, others may follow it, and the class counts as close.
+    """
+    spread = entries.where("few AND NOT light").groupBy("id").agg(F.count(F.lit(1)).alias("spread"))
+    rest = F.col("n") - F.col("rare") + F.coalesce("spread", F.lit(0))
+    close = (F.col("rare") == F.col("p")) | (rest * (100 + percent) >= F.col("n") * 2 * percent)
+    return entries.join(spread, "id", "left").withColumn("rest", rest).withColumn("close", close)
+
+
+def _packed(entries: DataFrame) -> DataFrame:
+    """`entries` with one row for all shingles of a class that have the same ``key``, in the array ``tokens``.
+
+    The key of a rare shingle is its own.  Others take that of one class that holds them, preferably
+    one that holds little else, so a group of near copies has a few keys and not one for each shingle.
+    """
+    sides = ["id", "n", "p", "c", "rare", "rest", "close"]
+    often = entries.where("NOT light")
+    central = F.struct((F.col("n") - F.col("rest")) / F.col("p"), F.xxhash64("id"))
+    keys = often.groupBy("token").agg(F.xxhash64(F.min_by("id", central)).alias("key"))
+    packed = often.join(keys, "token").groupBy("key", *sides).agg(F.collect_list("token").alias("tokens"))
+    light = entries.where("light").select(F.col("token").alias("key"), *sides, F.array("token").alias("tokens"), F.lit(True).alias("light"))
+    return light.unionByName(packed.withColumn("light", F.lit(False)))
+
+
 def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Every pair of classes in different components with enough common prefix shingles."""
+    """Every pair of classes in different components with enough common prefix shingles.
+
+    Pairs without a common rare shingle are only listed if the rest of both sets
+    allows a link.  Two classes that are not close never are such a pair.
+    """
+    packed = _packed(entries)
     x, y = (
-        entries.select("token", F.col("id").alias(s), F.col("n").alias(f"n{s}"), F.col("p").alias(f"p{s}"), F.col("c").alias(f"c{s}"))
+        packed.select("light", "key", *[F.col(c).alias(f"{c}{s}") for c in ("n", "p", "c", "rare", "rest", "close", "tokens")], F.col("id").alias(s))
         for s in "xy"
     )
+    y = y.where("light OR closey")
     alike = F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent
+    once = (F.col("cx") != F.col("cy")) & (F.struct("closex", "cx") < F.struct("closey", "cy"))
+    ends = (F.col("rarex") == F.col("px")) | (F.col("rarey") == F.col("py"))
+    most = F.when(ends, F.greatest("restx", "resty")).otherwise(F.least("restx", "resty"))
+    possible = most * (100 + percent) >= (F.col("nx") + F.col("ny")) * percent
+    # Of a pair listed for its rare shingles alone, the others have not been counted.
+    uncounted = F.least(F.col("restx") - F.col("nx") + F.col("px"), F.col("resty") - F.col("ny") + F.col("py"))
     return (
-        x.join(y, (x.token == y.token) & (F.col("cx") < F.col("cy")) & alike)
-        .groupBy(*_SIDES).count().where(F.col("count") >= _needed(percent))
+        x.join(y, (x.light == y.light) & (x.key == y.key) & once & alike & (x.light | possible) & F.arrays_overlap("tokensx", "tokensy"))
+        .groupBy(*_SIDES, F.when(possible, 0).otherwise(uncounted).alias("uncounted"))
+        .agg(F.sum(F.size(F.array_intersect("tokensx", "tokensy"))).alias("count"))
+        .where(F.col("count") + F.col("uncounted") >= _needed(percent))
     )
 
 
@@ -207,13 +259,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     classes = stored(
         keyed.where("n > 0 AND doc_id IS NOT NULL")
         .groupBy("a", "b")
-        .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix")),
+        .agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n", "rare", "prefix")]),
         "classes",
     )
-    sizes = classes.select("id", "n", F.size("prefix").cast("long").alias("p"))
-    entries = classes.select("id", F.explode("prefix").alias("token"))
+    sizes = classes.select("id", "n", F.size("prefix").cast("long").alias("p"), "rare")
+    entries = classes.select("id", "rare", F.posexplode("prefix").alias("at", "token")).select("id", "token", F.expr("at < rare").alias("few"))
     repeated = stored(entries.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), "repeated")
-    entries = stored(entries.join(repeated, "token").join(sizes, "id").withColumn("c", F.col("id")), "entries")
+    entries = stored(entries.join(repeated, "token").join(sizes, "id").withColumn("c", F.col("id")).withColumn("light", F.expr(f"few AND held <= {HEAVY}")), "entries")
 
     def whole(texts: list[bytes]) -> dict[str, object]:
         text, h = shingles(texts, width)
@@ -237,7 +289,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     if links:
         merged = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "c")
         entries = stored(_named(entries, merged), "entries")
-    entries = _open(entries)
+    entries = _open(_with_rest(entries, percent))
     pairs = stored(_all_pairs(entries, percent), "pairs")
     links.append(_links(pairs, sets(pairs.select(F.explode(F.array("x", "y")).alias("id"))), percent))
     groups = connected_components(reduce(DataFrame.unionByName, links)).select(F.col("node").alias("id"), "component")
