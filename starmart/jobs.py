@@ -20,9 +20,13 @@ from starmart.session import configure, run_dir, shared_dir
 from starmart.sources.tables import read_table, spread_for_parsing
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return spread_for_parsing(read_table(spark, tables_dir, "raw_lines"))
+    return read_table(spark, tables_dir, "raw_lines")
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_for_parsing(_raw_lines(spark, tables_dir))
 
 
 def _reviews(spark: SparkSession, tables_dir: str, context: bool = False) -> DataFrame:
@@ -46,11 +50,7 @@ def _priced(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quantity and money spent per order timestamp and product, sorted; written as the report table.
-
-    The shop users table is read, as the report job always did, but plays no part in the result.
-    """
-    _shop(spark, tables_dir, "shop_users")
+    """Quantity and money spent per order timestamp and product, sorted; written as the report table."""
     report = sales.sales_report(_shop(spark, tables_dir, "shop_orders"), _shop(spark, tables_dir, "products"))
     out = run_dir(spark, "report")
     report.write.mode("overwrite").parquet(out)
@@ -149,7 +149,7 @@ def rejected_line_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed file classified by name: review input, business input, both or ignored."""
-    return normalize.file_routing(_lines(spark, tables_dir))
+    return normalize.file_routing(_raw_lines(spark, tables_dir))
 
 
 def parse_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,7 +349,7 @@ def page_anchor_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def manifest_file_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed download files against landed files."""
-    return catalog.manifest_file_coverage(_index_pages(spark, tables_dir), _lines(spark, tables_dir))
+    return catalog.manifest_file_coverage(_index_pages(spark, tables_dir), _raw_lines(spark, tables_dir))
 
 
 def manifest_scoped_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,17 +365,17 @@ def manifest_scoped_star_load(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def lines_containing(spark: SparkSession, tables_dir: str, needle: str = "Thanks") -> DataFrame:
     """Landed lines containing a literal substring."""
-    return lines.lines_containing(_lines(spark, tables_dir), needle).select("path", "line_no", "line")
+    return lines.lines_containing(_raw_lines(spark, tables_dir), needle).select("path", "line_no", "line")
 
 
 def line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines containing 'a' and lines containing 'b'."""
-    return lines.line_counts(_lines(spark, tables_dir))
+    return lines.line_counts(_raw_lines(spark, tables_dir))
 
 
 def line_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, lines with 'a', lines with 'b'."""
-    return lines.line_counts_by_file(_lines(spark, tables_dir))
+    return lines.line_counts_by_file(_raw_lines(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- incremental tables

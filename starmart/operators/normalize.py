@@ -152,16 +152,6 @@ def parse_accounting(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_malformed(lines: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
-    """(good, rejects) for one entity: complementary filters over a single parse."""
-    parsed = routed(lines, entity)
-    good = parsed.where(F.col("_obj").isNotNull())
-    rejects = parsed.where(F.col("_obj").isNull()).select(
-        "path", "line_no", F.lit(entity).alias("entity"), "line"
-    )
-    return good, rejects
-
-
 def file_routing(lines: DataFrame) -> DataFrame:
     """One row per landed path: its file name, routing flags, state token, line count and landing time."""
     per_path = lines.groupBy("path").agg(F.count(F.lit(1)).alias("line_count"), F.min("landed_at").alias("landed_at"))

@@ -1,16 +1,11 @@
-"""Bounded-memory summaries: distinct counts, quantiles and heavy hitters.
-
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``); each
-  task keeps one fixed-size register array per group.
-* Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna style
-  summary); with accuracy A the returned value's rank is within n / A of the
-  exact rank, and it is always a value of the input.
-* Heavy hitters use Misra-Gries summaries: every partition reduces its values
-  to at most ``k`` counters (any value holding more than n_p / (k + 1) of the
-  partition survives), the summaries are merged and cut to ``k`` again, and
-  the surviving candidates (at most ``k``, so a broadcast of proven size) are
-  counted exactly in a second pass.  Only k rows per partition are shuffled,
-  however many distinct values there are.
+"""Heavy hitters and reproducible samples in bounded memory.
+
+Heavy hitters use Misra-Gries summaries: every partition reduces its values to
+at most ``k`` counters (any value holding more than n_p / (k + 1) of the
+partition survives), the summaries are merged and cut to ``k`` again, and the
+surviving candidates (at most ``k``, so a broadcast of proven size) are counted
+exactly in a second pass.  Only k rows per partition are shuffled, however many
+distinct values there are.
 """
 
 from __future__ import annotations
@@ -25,18 +20,6 @@ from pyspark.sql import functions as F
 from starmart.session import ship_package
 
 
-def approx_distinct(df: DataFrame, keys: list[str], col: str, rsd: float = 0.01, name: str = "approx_distinct") -> DataFrame:
-    """Estimated distinct non-NULL `col` per `keys` (relative standard deviation `rsd`)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
-
-
-def approx_quantiles(df: DataFrame, keys: list[str], col: str, qs: dict[str, float], accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles of `col` per `keys`, named by `qs` (name -> q); rank error at most n / accuracy."""
-    pct = F.percentile_approx(col, list(qs.values()), accuracy)
-    agg = df.groupBy(*keys).agg(pct.alias("_q"))
-    return agg.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(qs)])
-
-
 def _cut(counts: Counter, k: int) -> Counter:
     """Misra-Gries reduction of exact counts to at most k counters."""
     if len(counts) <= k:

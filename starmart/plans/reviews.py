@@ -5,9 +5,9 @@ Inputs are the outputs of :mod:`starmart.operators.normalize` (with
 Aggregations are partial-then-final, so hot businesses and reviewers are
 combined before any shuffle.  Where reviews meet businesses, reviews are first
 reduced to one row per business id, so a business holding a large share of the
-reviews adds one row to the join, not millions.  Distinct counts whose grouping
-key can be hot are computed in two explicit levels (distinct pairs, then
-counts), which spreads the pairs of a hot key over many tasks.
+reviews adds one row to the join, not millions.  Spark counts
+distinct values in two levels, first making the pairs of key and value distinct,
+which spreads a hot key over many tasks.
 """
 
 from __future__ import annotations
@@ -39,24 +39,13 @@ def business_review_stats(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_count(df: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
-    """Distinct non-NULL `col` per `keys`, in two levels: distinct pairs spread by (keys, col), then counts."""
-    pairs = df.where(F.col(col).isNotNull()).select(*keys, col).distinct()
-    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def state_review_stats(reviews: DataFrame) -> DataFrame:
     """Per state of the review file: reviews, distinct reviewers and businesses, mean rating."""
-    r = reviews.withColumnRenamed("file_state", "state")
-    base = r.groupBy("state").agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"))
-    users = _distinct_count(r, ["state"], "user_id", "users")
-    businesses = _distinct_count(r, ["state"], "gmap_id", "businesses")
-    out = base.join(users, "state", "left").join(businesses, "state", "left")
-    return out.select(
-        "state", "reviews",
-        F.coalesce("users", F.lit(0)).alias("users"),
-        F.coalesce("businesses", F.lit(0)).alias("businesses"),
-        "avg_rating",
+    return reviews.groupBy(F.col("file_state").alias("state")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("gmap_id").alias("businesses"),
+        F.avg("rating").alias("avg_rating"),
     )
 
 
@@ -127,22 +116,14 @@ def price_level_ratings(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def reviewer_activity(reviews: DataFrame) -> DataFrame:
     """Per reviewer: reviews, businesses, names, first and last time, mean rating."""
-    r = reviews.where(F.col("user_id").isNotNull())
-    base = r.groupBy("user_id").agg(
+    return reviews.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("gmap_id").alias("businesses"),
+        F.count_distinct("name").alias("names"),
         F.min("review_time").alias("first_time"),
         F.max("review_time").alias("last_time"),
         F.avg("rating").alias("avg_rating"),
     )
-    out = base.join(_distinct_count(r, ["user_id"], "gmap_id", "businesses"), "user_id", "left").join(
-        _distinct_count(r, ["user_id"], "name", "names"), "user_id", "left"
-    )
-    return out.select(
-        "user_id", "reviews",
-        F.coalesce("businesses", F.lit(0)).alias("businesses"),
-        F.coalesce("names", F.lit(0)).alias("names"),
-        "first_time", "last_time", "avg_rating",
-    )
 
 
 def reviewers_with_many_names(reviews: DataFrame) -> DataFrame:
@@ -306,16 +287,12 @@ def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews whose business id is NULL or unknown to the metadata, grouped by that id."""
     per_id = reviews.groupBy("gmap_id").agg(
         F.count(F.lit(1)).alias("reviews"),
+        F.count_distinct("user_id").alias("users"),
         F.min("review_time").alias("first_time"),
         F.max("review_time").alias("last_time"),
     )
-    users = _distinct_count(reviews, ["gmap_id"], "user_id", "users")
-    known = businesses.where(F.col("gmap_id").isNotNull()).select(F.col("gmap_id").alias("_known")).distinct()
-    orphans = per_id.join(known, per_id["gmap_id"] == known["_known"], "left_anti")
-    out = orphans.join(users, orphans["gmap_id"].eqNullSafe(users["gmap_id"]), "left").select(
-        orphans["gmap_id"], "reviews", F.coalesce("users", F.lit(0)).alias("users"), "first_time", "last_time"
-    )
-    return out
+    known = businesses.where(F.col("gmap_id").isNotNull()).select("gmap_id").distinct()
+    return per_id.join(known, "gmap_id", "left_anti")
 
 
 def review_fanout(dim_business: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -335,16 +312,22 @@ def review_fanout(dim_business: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def duplicate_review_lines(reviews: DataFrame) -> DataFrame:
-    """Good review lines sent more than once byte for byte: copies, files and the first landing."""
-    first_key = F.struct("landed_at", "path", "line_no")
-    per_line = reviews.groupBy("line").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min_by(F.struct("path", "line_no", "gmap_id", "user_id"), first_key).alias("f"),
+    """Good review lines sent more than once byte for byte: copies, files and the first landing.
+
+    Lines are compared by a 128-bit digest, first within each file, so only the text of repeated lines is fetched.
+    """
+    keyed = reviews.withColumns({"_a": F.xxhash64("line"), "_b": F.xxhash64(F.lit(1), "line")})
+    first = F.struct("landed_at", "path", "line_no", "gmap_id", "user_id")
+    per_file = keyed.groupBy("_a", "_b", "path").agg(F.count(F.lit(1)).alias("copies"), F.min(first).alias("f"))
+    repeated = per_file.groupBy("_a", "_b").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("files"), F.min("f").alias("f")
     ).where(F.col("copies") >= 2)
-    files = _distinct_count(reviews, ["line"], "path", "files")
-    return per_line.join(files, "line").select(
+    place = repeated.select("*", "f.path", "f.line_no")
+    # A line number may repeat within a file, so one text is kept for each digest.
+    texts = keyed.select("_a", "_b", "path", "line_no", "line")
+    return place.join(texts, ["_a", "_b", "path", "line_no"]).dropDuplicates(["_a", "_b"]).select(
         "line", "copies", "files",
-        F.col("f.path").alias("first_path"), F.col("f.line_no").alias("first_line_no"),
+        F.col("path").alias("first_path"), F.col("line_no").alias("first_line_no"),
         F.col("f.gmap_id").alias("gmap_id"), F.col("f.user_id").alias("user_id"),
     )
 

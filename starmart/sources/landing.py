@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import files
-
 
 def read_landed_lines(spark: SparkSession, folder: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
     """Every line of the files under `folder` (optionally those matching `glob`), with 1-based line numbers.
@@ -50,14 +48,3 @@ def read_landed_lines(spark: SparkSession, folder: str, glob: str | None = None,
 def _decoded_path(uri):
     """File URIs are percent-encoded; '+' is literal in a path, so protect it before decoding."""
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^file:", "")
-
-
-def read_entity(spark: SparkSession, folder: str, marker: str) -> DataFrame:
-    """Lines of the `.json.gz` files whose name contains `marker` ('review-' or 'meta-')."""
-    lines = read_landed_lines(spark, folder, glob=f"*{marker}*{files.ROUTED_SUFFIX}")
-    return lines
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file or folder: ``value string``."""
-    return spark.read.text(path)

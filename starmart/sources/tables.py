@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+PARSE_PARTITIONS = "starmart.parse.partitions"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Reads table `name` from `tables_dir`; filters and projections are pushed into the scan."""
@@ -13,14 +15,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spreads rows over all cores when the scan yields fewer splits than the session's parallelism.
+    """`df` dealt over as many partitions as the setting ``starmart.parse.partitions`` says; unset, `df` as it is.
 
-    Parsing landed lines is CPU-bound.  A large landing table has far more
-    splits than cores and is left as it is; a small one (a single Parquet row
-    group is a single split) would otherwise be parsed by one task, so it is
-    redistributed round-robin first.
+    Parsing landed lines is CPU-bound and runs in the scan stage.  Set this only for
+    a table with fewer row groups than there are cores, since it shuffles every line.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
