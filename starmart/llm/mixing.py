@@ -131,10 +131,13 @@ def mixing_rates(docs: DataFrame, domain: str = "lang") -> DataFrame:
 
 
 def mixed(docs: DataFrame, domain: str = "lang") -> DataFrame:
-    """`docs` with every row repeated as often as its rate asks; rows that share a doc_id use their highest rate."""
+    """`docs` with every row repeated as often as its rate asks; rows that share a doc_id use their highest rate.
+
+    No document is left out: one whose rate comes to no use at all is used once.
+    """
     uses = mixing_rates(docs, domain).groupBy("doc_id").agg(F.max("copies").alias("_uses"))
     every = docs.join(uses, docs.doc_id.eqNullSafe(uses.doc_id), "left").drop(uses.doc_id)
-    return every.withColumn("_use", F.explode(F.sequence(F.lit(1), F.greatest(F.col("_uses"), F.lit(0)), F.lit(1)))).select(docs.columns)
+    return every.withColumn("_use", F.explode(F.sequence(F.lit(1), F.greatest(F.col("_uses"), F.lit(1))))).select(docs.columns)
 
 
 def domain_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,13 @@ def test_mixing_without_labels_changes_nothing(spark):
     assert sorted(map(str, mixing.mixed(docs).collect())) == sorted(map(str, docs.collect()))
 
 
+def test_mixing_leaves_no_document_out(spark, monkeypatch):
+    rates = spark.createDataFrame([(1, 0), (2, 3), (None, 0)], "doc_id long, copies int")
+    monkeypatch.setattr(mixing, "mixing_rates", lambda docs, domain: rates)
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "doc_id long, text string")
+    assert sorted(r.text for r in mixing.mixed(docs).collect()) == ["a", "b", "b", "b", "c"]
+
+
 def test_naming_a_group_is_not_toxic(spark):
     rng = random.Random(1)
     plain = "people live here and they like to walk in the park with friends every day".split()
