@@ -31,6 +31,8 @@ either, which rules out nearly all of these pairs before they are listed.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -216,18 +218,24 @@ def _packed(entries: DataFrame) -> DataFrame:
     return light.unionByName(packed.withColumn("light", F.lit(False)))
 
 
-def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
+def _all_pairs(entries: DataFrame, percent: int, by_size: bool = False) -> DataFrame:
     """Every pair of classes in different components with enough common prefix shingles.
 
     Pairs without a common rare shingle are only listed if the rest of both sets
-    allows a link.  Two classes that are not close never are such a pair.
+    allows a link.  Two classes that are not close never are such a pair.  With
+    `by_size`, classes are also partitioned by the size of their sets, and each
+    one meets only its own partition and the two beside it.
     """
-    packed = _packed(entries)
+    # Partitions are slightly wider than the sizes of similar sets can differ, so rounding loses none.
+    band = F.floor(F.log("n") / (math.log(100 / percent) + 1e-6)) if by_size else F.lit(0)
+    packed = _packed(entries).withColumn("band", band)
     x, y = (
-        packed.select("light", "key", *[F.col(c).alias(f"{c}{s}") for c in ("n", "p", "c", "rare", "rest", "close", "tokens")], F.col("id").alias(s))
+        packed.select("light", "key", "band", *[F.col(c).alias(f"{c}{s}") for c in ("n", "p", "c", "rare", "rest", "close", "tokens")], F.col("id").alias(s))
         for s in "xy"
     )
     y = y.where("light OR closey")
+    if by_size:
+        y = y.withColumn("band", F.explode(F.array(*[F.col("band") + k for k in (-1, 0, 1)])))
     alike = F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent
     once = (F.col("cx") != F.col("cy")) & (F.struct("closex", "cx") < F.struct("closey", "cy"))
     ends = (F.col("rarex") == F.col("px")) | (F.col("rarey") == F.col("py"))
@@ -236,26 +244,18 @@ def _all_pairs(entries: DataFrame, percent: int) -> DataFrame:
     # Of a pair listed for its rare shingles alone, the others have not been counted.
     uncounted = F.least(F.col("restx") - F.col("nx") + F.col("px"), F.col("resty") - F.col("ny") + F.col("py"))
     return (
-        x.join(y, (x.light == y.light) & (x.key == y.key) & once & alike & (x.light | possible) & F.arrays_overlap("tokensx", "tokensy"))
+        x.join(y, (x.light == y.light) & (x.key == y.key) & (x.band == y.band) & once & alike & (x.light | possible) & F.arrays_overlap("tokensx", "tokensy"))
         .groupBy(*_SIDES, F.when(possible, 0).otherwise(uncounted).alias("uncounted"))
         .agg(F.sum(F.size(F.array_intersect("tokensx", "tokensy"))).alias("count"))
         .where(F.col("count") + F.col("uncounted") >= _needed(percent))
     )
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text).
+def groups_of_sets(keyed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, by_size: bool = False) -> DataFrame:
+    """(doc_id, n, component_id) for every row of `keyed`, which has the columns of `prefixes` and is read several times.
 
-    Two documents link when 100 * common >= percent * union over their sets of
-    distinct `width`-word shingles; component_id is the least doc_id reachable
-    by links.  Words are split at ASCII white space, with A-Z in lower case.  A
-    text of fewer words is one shingle; a text without words, or NULL, links
-    with nothing.  Rows that repeat a doc_id count as one document.  A row
-    without doc_id takes no part and has no component.  Other columns are
-    ignored.
+    `sets_of` gives the whole sets (doc_id, shingles) of some documents (doc_id).
     """
-    docs = docs.select("doc_id", "text")
-    keyed = stored(prefixes(docs, width, percent), "prefixes")
     classes = stored(
         keyed.where("n > 0 AND doc_id IS NOT NULL")
         .groupBy("a", "b")
@@ -267,13 +267,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     repeated = stored(entries.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), "repeated")
     entries = stored(entries.join(repeated, "token").join(sizes, "id").withColumn("c", F.col("id")).withColumn("light", F.expr(f"few AND held <= {HEAVY}")), "entries")
 
-    def whole(texts: list[bytes]) -> dict[str, object]:
-        text, h = shingles(texts, width)
-        return {"shingles": lists(h.view(np.int64), np.bincount(text, minlength=len(texts)))}
-
     def sets(ids: DataFrame) -> DataFrame:
-        chosen = docs.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        return stored(map_texts(chosen, whole, "shingles array<bigint>").withColumnRenamed("doc_id", "id"), "sets")
+        return stored(sets_of(ids.select(F.col("id").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "id"), "sets")
 
     links = []
     heavy = stored(_often(entries.where(F.col("held") > HEAVY), percent), "heavy")
@@ -290,16 +285,38 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         merged = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "c")
         entries = stored(_named(entries, merged), "entries")
     entries = _open(_with_rest(entries, percent))
-    pairs = stored(_all_pairs(entries, percent), "pairs")
+    pairs = stored(_all_pairs(entries, percent, by_size), "pairs")
     links.append(_links(pairs, sets(pairs.select(F.explode(F.array("x", "y")).alias("id"))), percent))
     groups = connected_components(reduce(DataFrame.unionByName, links)).select(F.col("node").alias("id"), "component")
     names = classes.select("a", "b", "id").join(groups, "id", "left").select("a", "b", F.coalesce("component", "id").alias("component"))
     return (
         keyed.select("doc_id", "n", "a", "b").join(stored(names, "names"), ["a", "b"], "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+        .select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
     )
 
 
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text).
+
+    Two documents link when 100 * common >= percent * union over their sets of
+    distinct `width`-word shingles; component_id is the least doc_id reachable
+    by links.  Words are split at ASCII white space, with A-Z in lower case.  A
+    text of fewer words is one shingle; a text without words, or NULL, links
+    with nothing.  Rows that repeat a doc_id count as one document.  A row
+    without doc_id takes no part and has no component.  Other columns are
+    ignored.
+    """
+    docs = docs.select("doc_id", "text")
+
+    def whole(texts: list[bytes]) -> dict[str, object]:
+        text, h = shingles(texts, width)
+        return {"shingles": lists(h.view(np.int64), np.bincount(text, minlength=len(texts)))}
+
+    keyed = stored(prefixes(docs, width, percent), "prefixes")
+    groups = groups_of_sets(keyed, lambda ids: map_texts(docs.join(ids, "doc_id", "left_semi"), whole, "shingles array<bigint>"), percent)
+    return groups.withColumnRenamed("n", "n_shingles")
+
+
 def ngram_jaccard_join(spark, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 85 percent or more."""
     return similar_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), width=4, percent=85)

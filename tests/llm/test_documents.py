@@ -108,3 +108,18 @@ def test_fingerprints_follow_the_words(spark):
     n = len(ODD)
     assert near[n + 1, n + 2] == near[1, 2] == 1
     assert 0.8 < near[n + 1, n + 3] < 1 and near[n + 1, n + 4] < 0.1 and near[1, 4] == 0
+
+
+def test_near_copies_equal_all_pairs(spark):
+    text = " ".join(f"the {w} of {v}" for w, v in zip(WORDS[3:60], WORDS[100:], strict=False))
+    copies = [edited(text, random.Random(k).sample(range(1, 220, 2), k)) for k in range(1, 40)]
+    texts = [*TEXTS, text, text.upper(), *copies, *[" ".join(text.split()[:n]) for n in range(20, 220, 20)]]
+    prints = fingerprints.fingerprint(table(spark, texts)).select("doc_id", "spots").localCheckpoint()
+    sets = {r.doc_id: set(r.spots) for r in prints.collect()}
+    group = {i: i for i in sets}
+    for a, b in itertools.combinations(sets, 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 60 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = {k: low if v == high else v for k, v in group.items()}
+    got = {r.doc_id: r.class_id for r in fingerprints.near_copies(prints).collect()}
+    assert got == group and 10 < len(set(group.values())) < len(texts) - 10
