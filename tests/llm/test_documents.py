@@ -99,6 +99,15 @@ def test_leaks_with_replaced_words(spark):
     assert leaks.find_leaks(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_a_stretch_and_of_short_items(spark):
+    item, passage = prose(59, 17), prose(400, 18)
+    benchmark = spark.createDataFrame([(1, item), (2, passage), (3, "Name that river"), (4, "zebra")], "item_id long, text string")
+    part = " ".join(item.split()[10:40])
+    texts = [f"{prose(50, 8)} {part} {prose(9, 9)}", " ".join(passage.split()[100:300]), "name that  river", f"{BASE} name that river now", "name that big river", "a zebra", " ".join(item.split()[:12])]
+    got = {(r.doc_id, r.item_id) for r in leaks.find_leaks(table(spark, texts), benchmark).collect()}
+    assert got == {(1, 1), (2, 2), (3, 3), (4, 3), (6, 4)}
+
+
 def test_fingerprints_follow_the_words(spark):
     text = " ".join(f"the {w} of {v}" for w, v in zip(WORDS[3:60], WORDS[100:], strict=False))
     texts = [*ODD, text, text.upper(), edited(text, [41]), prose(200, 3)]
