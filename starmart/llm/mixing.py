@@ -11,7 +11,7 @@ the same few numbers.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.stored import lists, map_texts, stored
@@ -29,13 +29,31 @@ def _cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return words.text, (words.hashes(words.start, words.end) >> U64(48)).astype(np.int64)
 
 
+def rows_per_domain(sizes: list[int], max_rows: int) -> int:
+    """The most rows to take of each domain so that all together are at most `max_rows`, but one of each at least."""
+    left = max_rows
+    for k, size in enumerate(sorted(sizes)):
+        share = left // (len(sizes) - k)
+        if size > share:
+            return max(1, share)
+        left -= size
+    return max(sizes, default=1)
+
+
 def learn_domains(labelled: DataFrame, max_rows: int = MAX_ROWS) -> tuple[list[str], np.ndarray]:
     """Domains and their log word chances (cells x domains) from `labelled` (doc_id, text, domain).
 
-    Fitted to at most `max_rows` rows, drawn by the hash of their id.  Rows
-    without domain are left out.
+    Every domain with words takes part.  Fitted to at most `max_rows` rows (or
+    one for each domain, if those are more), drawn by the hash of their id:
+    small domains give all their rows and large ones equally many.  Rows without
+    domain or words are left out.
     """
-    sample = labelled.where("domain IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "domain").limit(max_rows)
+    labelled = labelled.where(F.col("domain").isNotNull() & F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"))
+    sizes = [r["count"] for r in labelled.groupBy("domain").count().collect()]
+    order = Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id")
+    sample = labelled.select("doc_id", "domain", F.row_number().over(order).alias("place")).where(
+        F.col("place") <= rows_per_domain(sizes, max_rows)
+    ).select("doc_id", "domain")
 
     def count(texts: list[bytes]) -> dict[str, object]:
         text, cell = _cells(texts)

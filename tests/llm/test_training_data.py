@@ -71,6 +71,14 @@ def test_rates_meet_the_targets(spark):
     assert out.rate.min() >= 0 and np.allclose(totals / totals.sum(), 1 / 3, atol=2e-3)
 
 
+def test_every_domain_is_learned_however_small(spark):
+    rows = [(i, f"plain words {i}", "large") for i in range(500)] + [(1000, None, "small"), (1001, "seltene Worte", "small"), (1002, " - ", "empty")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    domains, logs = mixing.learn_domains(docs, max_rows=10)
+    assert domains == ["large", "small"] and logs.shape[1] == 2
+    assert [mixing.rows_per_domain(s, 10) for s in ([500, 2], [3, 4], [9] * 20, [])] == [8, 4, 1, 1]
+
+
 def test_mixing_without_labels_changes_nothing(spark):
     docs = spark.createDataFrame([(1, "a", None), (2, None, None), (None, "b", None)], "doc_id long, text string, lang string")
     assert sorted(map(str, mixing.mixed(docs).collect())) == sorted(map(str, docs.collect()))
