@@ -1,8 +1,9 @@
 """Secret scans: patterns for known kinds, and a small network that judges everything else that looks random.
 
 Candidates are the findings of the patterns and every other long run of key
-characters.  A convolutional network over the characters of a candidate and its
-surroundings is trained on labelled findings.  Its scores are calibrated on
+characters, or long part of one.  A convolutional network over the characters of a candidate and its
+surroundings is trained on labelled findings.  It reads long candidates in
+overlapping windows, of which the best one counts.  Its scores are calibrated on
 findings it has not seen, and the threshold is the highest that still finds a
 required share of the secrets among them.
 """
@@ -30,10 +31,13 @@ KEYWORDS = (b"passw", b"secret", b"token", b"api")
 KINDS = ("assign", "access", "hex", "model")
 SHORTEST = 16
 _KEY_CHARACTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+_KEYS = frozenset(_KEY_CHARACTERS.decode())
 _BETWEEN = ~np.isin(np.arange(256), np.frombuffer(_KEY_CHARACTERS, np.uint8))
 
 BEFORE, INSIDE, AFTER = 16, 40, 8
 LENGTH = BEFORE + INSIDE + AFTER
+STRIDE = INSIDE // 2
+ROWS_AT_ONCE = 1000
 EXAMPLES = 4000
 RECALL = 0.98
 
@@ -61,8 +65,19 @@ def _runs(texts: list[bytes]) -> Iterator[list[tuple[int, int]]]:
         yield list(zip(begin[lo:hi].tolist(), (begin[lo:hi] + end[lo:hi] - start[lo:hi]).tolist(), strict=True))
 
 
+def _outside(start: int, end: int, known: list[Finding]) -> Iterator[Finding]:
+    """The parts of a run that no finding in `known`, sorted by start, covers, if long enough."""
+    for k in known:
+        if k.start < end and start < k.end:
+            if k.start - start >= SHORTEST:
+                yield Finding("model", start, k.start)
+            start = k.end
+    if end - start >= SHORTEST:
+        yield Finding("model", start, end)
+
+
 def candidates(texts: list[bytes]) -> Iterator[tuple[str, list[Finding], list[Finding]]]:
-    """Each text with what the patterns find and the remaining long runs."""
+    """Each text with what the patterns find and the remaining long runs and parts of runs."""
     for raw, runs in zip(texts, _runs(texts), strict=True):
         text = raw.decode()
         known = []
@@ -73,17 +88,32 @@ def candidates(texts: list[bytes]) -> Iterator[tuple[str, list[Finding], list[Fi
             run = text[start:end]
             known += [Finding("access", start + m.start(), start + m.end()) for m in ACCESS.finditer(run) if len(m[0]) >= 16]
             known += [Finding("hex", start + m.start(), start + m.end()) for m in HEX.finditer(run) if len(m[0]) >= 32]
-        rest = [Finding("model", s, e) for s, e in runs if not any(k.start < e and s < k.end for k in known)]
+        ordered = sorted(known, key=lambda k: k.start)
+        rest = [part for s, e in runs for part in _outside(s, e, ordered)]
         yield text, known, rest
 
 
+def _windows(span: Finding) -> list[Finding]:
+    """`span` in overlapping windows that the network can read, the last one up to its end."""
+    last = max(span.start, span.end - INSIDE)
+    return [Finding(span.kind, s, min(span.end, s + INSIDE)) for s in [*range(span.start, last, STRIDE), last]]
+
+
 def _codes(text: str, spans: list[Finding]) -> np.ndarray:
-    """Character codes of each span between its surroundings; anything beyond ASCII is one code, padding is 0."""
+    """Character codes of each span between its surroundings; anything beyond ASCII is one code, padding is 0.
+
+    The rest of the run that a window was cut from says nothing about it and is left out.
+    """
     out = np.zeros((len(spans), LENGTH), np.uint8)
     for row, s in zip(out, spans, strict=True):
         parts = ((text[max(0, s.start - BEFORE) : s.start].rjust(BEFORE, "\0"), 0), (text[s.start : min(s.end, s.start + INSIDE)], BEFORE), (text[s.end : s.end + AFTER], BEFORE + INSIDE))
         for part, at in parts:
             row[at : at + len(part)] = [min(ord(c), 127) for c in part]
+        if s.kind == "model":
+            if s.start and text[s.start - 1] in _KEYS:
+                row[:BEFORE] = 0
+            if text[s.end : s.end + 1] in _KEYS:
+                row[BEFORE + INSIDE :] = 0
     return out
 
 
@@ -145,6 +175,14 @@ class Network:
             self.threshold = max(0.5, float(secrets[int((1 - recall) * len(secrets))]))
         return self
 
+    def judge(self, text: str, spans: list[Finding]) -> np.ndarray:
+        """The best score of each span's windows."""
+        windows = [_windows(s) for s in spans]
+        flat = [w for ws in windows for w in ws]
+        scores = [self.score(_codes(text, flat[k : k + ROWS_AT_ONCE])) for k in range(0, len(flat), ROWS_AT_ONCE)]
+        first = np.cumsum([0, *map(len, windows)])[:-1]
+        return np.maximum.reduceat(np.concatenate(scores), first) if spans else np.zeros(0)
+
     def score(self, codes: np.ndarray) -> np.ndarray:
         """The calibrated chance that each finding is a secret."""
         if not len(codes):
@@ -162,7 +200,7 @@ def labelled_findings(docs: DataFrame, most: int = EXAMPLES) -> DataFrame:
     def find(texts: list[bytes]) -> dict[str, object]:
         out = []
         for text, known, rest in candidates(texts):
-            plain = [s for s in rest if not re.search(r"[0-9]", text[s.start : s.end])]
+            plain = [w for s in rest if not re.search(r"[0-9]", text[s.start : s.end]) for w in _windows(s)]
             values = [Finding(s.kind, *ASSIGN.match(text, s.start).span(2)) if s.kind == "assign" else s for s in known]
             codes = _codes(text, values + plain)
             bare = codes.copy()
@@ -198,7 +236,7 @@ def find_secrets(docs: DataFrame, network: Network | None) -> DataFrame:
         out = []
         for text, known, rest in candidates(texts):
             spans = known + (rest if shared.value else [])
-            scores = shared.value.score(_codes(text, spans)) if shared.value else np.ones(len(spans))
+            scores = shared.value.judge(text, spans) if shared.value else np.ones(len(spans))
             kept = [(s, p) for s, p in zip(spans, scores.tolist(), strict=True) if s.kind != "model" or p >= shared.value.threshold]
             kept.sort(key=lambda x: (x[0].start, KINDS.index(x[0].kind)))
             out.append([{"kind": s.kind, "start": s.start, "end": s.end, "score": p} for s, p in kept])

@@ -122,3 +122,8 @@ def test_secrets_and_their_places(spark):
     assert got[n + 1] == [("access", 2, 22)] and got[n + 2] == [("hex", 1, 41)]
     assert got[n + 3] == [("model", 4, 34)]
     assert secrets.learn_secrets(secrets.labelled_findings(documents(spark, texts).limit(0))) is None
+    # Invented keys at the end of a long path and behind another key.
+    path, access = "a/long/path/of/plain/words/that/goes/on/and/on/" * 2, "AKIA" + "B" * 16
+    hidden = [f"see {path}{key(40, mixed)} there", f"see {access}/{key(40, mixed)} there"]
+    got = [[(f.kind, f.start, f.end) for f in r.findings] for r in secrets.find_secrets(documents(spark, hidden), network).orderBy("doc_id").collect()]
+    assert got == [[("model", 4, 44 + len(path))], [("access", 4, 24), ("model", 24, 65)]]
