@@ -129,6 +129,8 @@ class Network:
             np.zeros(self.FILTERS), rng.normal(0, 0.2, 2 * self.FILTERS), np.zeros(1),
         ]
         self.scale, self.shift, self.threshold = 1.0, 0.0, 0.5
+        # On the findings held out from training, at the threshold.
+        self.recall = self.precision = float("nan")
 
     def _forward(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
         embed, filters, bias, out, offset = self.parts
@@ -172,7 +174,9 @@ class Network:
             self.shift -= 0.05 * float(error.mean())
         secrets = np.sort(self.score(codes[held])[y == 1])
         if len(secrets):
-            self.threshold = max(0.5, float(secrets[int((1 - recall) * len(secrets))]))
+            self.threshold = float(secrets[int((1 - recall) * len(secrets))])
+            found = self.score(codes[held]) >= self.threshold
+            self.recall, self.precision = float(found[y == 1].mean()), float(y[found].mean())
         return self
 
     def judge(self, text: str, spans: list[Finding]) -> np.ndarray:

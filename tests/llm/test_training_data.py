@@ -127,3 +127,11 @@ def test_secrets_and_their_places(spark):
     hidden = [f"see {path}{key(40, mixed)} there", f"see {access}/{key(40, mixed)} there"]
     got = [[(f.kind, f.start, f.end) for f in r.findings] for r in secrets.find_secrets(documents(spark, hidden), network).orderBy("doc_id").collect()]
     assert got == [[("model", 4, 44 + len(path))], [("access", 4, 24), ("model", 24, 65)]]
+
+
+def test_the_threshold_keeps_the_required_recall():
+    # Secrets and other runs that look alike, one in ten a secret, so that all scores are low.
+    rng = np.random.default_rng(4)
+    codes, secret = rng.integers(48, 58, (1000, secrets.LENGTH)).astype(np.uint8), (np.arange(1000) % 10 == 0).astype(float)
+    network = secrets.Network().train(codes, secret, epochs=1)
+    assert network.threshold < 0.5 and network.recall >= secrets.RECALL
