@@ -51,11 +51,14 @@ def test_recommendations_are_unseen_ranked_and_complete(spark):
     for r in recs:
         assert (r.user_id, r.gmap_id) not in seen
         by_user.setdefault(r.user_id, []).append(r)
-    assert set(by_user) == rated_users
+    assert set(by_user) == {r.user_id for r in reviews} > rated_users
     for u, rs in by_user.items():
         rs.sort(key=lambda r: r.rank)
         assert [r.rank for r in rs] == list(range(1, len(rs) + 1))
-        assert all(a.score >= b.score for a, b in zip(rs, rs[1:]))
+        if u in rated_users:
+            assert all(a.score >= b.score for a, b in zip(rs, rs[1:]))
+        else:
+            assert all(r.score is None for r in rs)
         unseen = len(all_items - {g for (uu, g) in seen if uu == u})
         assert len(rs) == min(10, unseen)
 
