@@ -48,11 +48,16 @@ def learn_domains(labelled: DataFrame, max_rows: int = MAX_ROWS) -> tuple[list[s
     small domains give all their rows and large ones equally many.  Rows without
     domain or words are left out.
     """
-    labelled = labelled.where(F.col("domain").isNotNull() & F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"))
-    sizes = [r["count"] for r in labelled.groupBy("domain").count().collect()]
+    labelled = labelled.where(F.col("domain").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"))
+    counted = labelled.groupBy("domain").agg(F.count(F.lit(1)).alias("size"))
+    sizes = counted.collect()
+    most = rows_per_domain([r["size"] for r in sizes], max_rows)
+    # A hash thins out large domains first, to about twice the rows needed, so that no task orders a whole domain.
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(1), "doc_id"), 24) / float(1 << 40)
+    few = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes, counted.schema)), "domain").where(chance * F.col("size") < 2 * most + 20)
     order = Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = labelled.select("doc_id", "domain", F.row_number().over(order).alias("place")).where(
-        F.col("place") <= rows_per_domain(sizes, max_rows)
+    sample = few.select("doc_id", "domain", F.row_number().over(order).alias("place")).where(
+        F.col("place") <= most
     ).select("doc_id", "domain")
 
     def count(texts: list[bytes]) -> dict[str, object]:
