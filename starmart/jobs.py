@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.operators import normalize
 from starmart.operators.versioned import BatchLog, VersionedTable
 from starmart.plans import catalog, checks, history, lines, reviews, sales, star
+from starmart.plans.incremental import ReviewStar
 from starmart.session import configure, run_dir, shared_dir
 from starmart.sources.tables import read_table, spread_for_parsing
 
@@ -438,6 +439,23 @@ def incremental_review_append(spark: SparkSession, tables_dir: str, runs: int =
     return log.data(schema)
 
 
+def incremental_star_load(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Review star kept current from new files alone, in several runs; returns the fact table after the last one."""
+    landed = _lines(spark, tables_dir)
+    tables = ReviewStar(spark, run_dir(spark, "review-star-current"))
+    for cut in _landing_cutoffs(landed, runs):
+        tables.load(landed.where(F.col("landed_at") <= F.lit(cut)))
+    return tables.table("fact_review")
+
+
+def review_business_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review with its business as listed when the review was written."""
+    versions = history.merge_history(None, _businesses(spark, tables_dir, context=True)).select(history.HISTORY_COLUMNS)
+    out = run_dir(spark, "business-versions")
+    versions.write.parquet(out)
+    return history.reviews_as_of(_reviews(spark, tables_dir), spark.read.parquet(out))
+
+
 def review_star_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Star load stopped after two of its four writes, then run again; row counts of the final tables."""
     out = run_dir(spark, "review-star-rerun")

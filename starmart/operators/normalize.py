@@ -122,6 +122,33 @@ def normalize_businesses(lines: DataFrame, context: bool = False) -> DataFrame:
     return parsed.select(*cols)
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Each routed line once, parsed once: its review and its business as structs, or the line itself when it is no object.
+
+    ``review`` and ``business`` are NULL where the line's file doesn't feed them,
+    ``rejected`` is NULL for good lines.  All other columns of the landed line stay.
+    Written to a table, this serves a load that needs both entities and the rejects.
+    """
+    lines.sparkSession.conf.set(V.DUPLICATE_KEYS_CONF, "true")
+    routed_lines = with_routing(lines).where(F.col("is_review") | F.col("is_business"))
+    parsed = _computed_once(routed_lines, "_obj", V.parse_object(F.col("line")))
+    good = F.col("_obj").isNotNull()
+    struct = lambda fields: F.struct(*[c.alias(n) for n, c in fields.items()])
+    return parsed.select(
+        *[c for c in lines.columns if c != "line"], "is_review", "is_business",
+        F.when(good & F.col("is_review"), struct(review_fields(F.col("_obj")))).alias("review"),
+        F.when(good & F.col("is_business"), struct(business_fields(F.col("_obj"), F.col("file_state")))).alias("business"),
+        F.when(~good, F.col("line")).alias("rejected"),
+    )
+
+
+def rejected_of(parsed: DataFrame) -> DataFrame:
+    """The rejects of `parsed_lines`, once per entity that their file feeds, as `rejected_lines` gives them."""
+    entities = F.array_compact(F.array(F.when(F.col("is_review"), F.lit(REVIEW)), F.when(F.col("is_business"), F.lit(BUSINESS))))
+    rejected = parsed.where(F.col("rejected").isNotNull())
+    return rejected.select("path", "line_no", F.explode(entities).alias("entity"), F.col("rejected").alias("line"))
+
+
 def _entity_lines(lines: DataFrame) -> DataFrame:
     """Each routed line once per entity it feeds, with `good` telling whether it parsed."""
     lines.sparkSession.conf.set(V.DUPLICATE_KEYS_CONF, "true")

@@ -1,6 +1,6 @@
 """Crash-safe table versions and append batches on plain Parquet folders.
 
-Both layouts write the data first and a *ledger* (what the version or batch
+All layouts write the data first and a *ledger* (what the version or batch
 covers) last; a version or batch exists only once its ledger's ``_SUCCESS``
 marker is there.  A run that stops part-way leaves an uncommitted folder that
 readers ignore and the next run overwrites, so applying the same input twice,
@@ -8,6 +8,9 @@ or retrying after a failure, never doubles rows.
 
 * :class:`VersionedTable` keeps whole snapshots ``v=<n>/table`` with a
   cumulative ledger ``v=<n>/ledger`` (for merges that rewrite the table).
+* :class:`TableSet` keeps several tables that grow together, one folder
+  ``data/run=<n>`` for each run with a ledger ``ledger/run=<n>`` that makes all
+  its parts visible at once.
 * :class:`BatchLog` keeps appended batches ``data/batch=<n>`` with per-batch
   ledgers ``ledger/batch=<n>`` (for append-only loads).
 """
@@ -111,3 +114,41 @@ class BatchLog:
         data.write.mode("overwrite").parquet(f"{self.root}/data/batch={n}")
         ledger.write.mode("overwrite").parquet(f"{self.root}/ledger/batch={n}")
         return n
+
+
+class TableSet:
+    """Several tables that one run changes together: each run adds a part to every table, or a new snapshot of it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def runs(self) -> list[int]:
+        return _committed_numbers(self.spark, f"{self.root}/ledger", "run", "")
+
+    def ledger(self) -> DataFrame | None:
+        """The ledger rows of all committed runs, or None before the first."""
+        runs = self.runs()
+        return self.spark.read.parquet(*[f"{self.root}/ledger/run={n}" for n in runs]) if runs else None
+
+    def all(self, table: str) -> DataFrame | None:
+        """The parts that all committed runs added to `table`, or None before the first."""
+        return self._read(table, self.runs())
+
+    def latest(self, table: str) -> DataFrame | None:
+        """The snapshot of `table` that the last committed run wrote, or None before the first."""
+        return self._read(table, self.runs()[-1:])
+
+    def _read(self, table: str, runs: list[int]) -> DataFrame | None:
+        parts = [f"{self.root}/data/run={n}/{table}" for n in runs]
+        return self.spark.read.parquet(*parts) if parts else None
+
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        """Writes the next run's part of `table` and reads it back; nobody else sees it before `commit`."""
+        path = f"{self.root}/data/run={(self.runs() or [0])[-1] + 1}/{table}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def commit(self, ledger: DataFrame) -> None:
+        """Makes everything written since the last commit visible at once."""
+        ledger.write.mode("overwrite").parquet(f"{self.root}/ledger/run={(self.runs() or [0])[-1] + 1}")

@@ -123,10 +123,9 @@ def merge_history(history: DataFrame | None, rows: DataFrame) -> DataFrame:
     Change points are found in two levels, so a business with a very large
     number of lines is spread over its files: first within each file, keeping
     its first line and the lines that differ from the one before; then per
-    business over those few rows.  A stored version takes part with its first
-    and last sighting, so a file that landed earlier than the stored versions
-    still opens a version at its own place.  ``_from`` and ``_seen`` hold these
-    sightings.
+    business over those few rows.  A stored version takes part with one sighting
+    for every file that repeated it, kept in ``_seen``, so a file that landed
+    earlier than others still opens a version at its own place.
     """
     new = rows.where(F.col("gmap_id").isNotNull()).withColumn("at", _arrival())
     in_file = Window.partitionBy("gmap_id", "path").orderBy("line_no")
@@ -139,22 +138,60 @@ def merge_history(history: DataFrame | None, rows: DataFrame) -> DataFrame:
         untouched = history.join(ids, "gmap_id", "left_anti")
         known = history.join(ids, "gmap_id", "left_semi")
         seen = seen.unionByName(
-            known.select("gmap_id", *TRACKED, F.explode(F.array_distinct(F.array("_from", "_seen"))).alias("at"))
+            known.select("gmap_id", *TRACKED, F.explode("_seen").alias("at"))
         )
     order = Window.partitionBy("gmap_id").orderBy("at")
     opens = (F.row_number().over(order) == 1) | _changed({c: F.col(c) for c in TRACKED}, {c: F.lag(c).over(order) for c in TRACKED})
     versions = (
         seen.withColumn("_opens", opens.cast("int")).withColumn("version", F.sum("_opens").over(order).cast("int"))
         .groupBy("gmap_id", "version")
-        .agg(F.min_by(F.struct(*TRACKED), "at").alias("v"), F.min("at").alias("_from"), F.max("at").alias("_seen"))
+        .agg(F.min_by(F.struct(*TRACKED), "at").alias("v"), F.min("at.landed_at").alias("valid_from"), F.collect_list("at").alias("_seen"))
     )
     by_version = Window.partitionBy("gmap_id").orderBy("version")
-    out = versions.select("gmap_id", "version", "v.*", F.col("_from.landed_at").alias("valid_from"), "_from", "_seen")
+    out = versions.select("gmap_id", "version", "v.*", "valid_from", "_seen")
     out = out.withColumn("valid_to", F.lead("valid_from").over(by_version)).withColumn("is_current", F.lead("version").over(by_version).isNull())
-    out = out.select(*HISTORY_COLUMNS, "_from", "_seen")
+    out = out.select(*HISTORY_COLUMNS, "_seen")
     return out if untouched is None else out.unionByName(untouched.select(out.columns))
 
 
+# ---------------------------------------------------------------- the business at the time of a review
+
+
+VERSION_COLUMNS = ["version", "business_name", "price", "category", "state"]
+SLICE_MS = 30 * 86_400_000
+
+
+def reviews_as_of(reviews: DataFrame, versions: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
+    """`reviews` with the version of their business that was listed when they were written, one row for each review.
+
+    Reviews and versions of a business are put in one order of time, and every
+    review takes over the last version before it.  So no review is ever joined
+    with several versions.  Time is cut into slices, each beginning with the
+    version that was valid then, so that the reviews of one very busy business
+    spread over as many tasks as it has slices.  Slices end with the newest
+    version, whatever the times of reviews.  A review keeps NULLs when it has no
+    business id or time, or is older than the first version.
+    """
+    # A version counts from the first whole millisecond at or after its start, since reviews are timed in milliseconds.
+    starts = versions.withColumn("_at", F.ceil(F.unix_micros("valid_from") / F.lit(1000)).cast("long"))
+    starts = starts.withColumn("_until", F.lead("_at").over(Window.partitionBy("gmap_id").orderBy("version")))
+    first, last = starts.agg(F.min("_at"), F.max("_at")).first()
+    slice_of = lambda ms: F.floor((F.least(F.greatest(ms, F.lit(first or 0)), F.lit(last or 0)) - F.lit(first or 0)) / F.lit(slice_ms))
+    ends = F.coalesce(F.col("_until"), F.lit(last))
+    carried = starts.where(F.col("_until").isNull() | (F.col("_until") > F.col("_at"))).select(
+        "gmap_id", F.col("_at"), F.struct(*VERSION_COLUMNS).alias("_v"), F.explode(F.sequence(slice_of(F.col("_at")), slice_of(ends))).alias("_slice")
+    )
+    own = ["path", "line_no", "gmap_id", "review_time", "rating"]
+    dated = F.col("gmap_id").isNotNull() & F.col("review_time").isNotNull()
+    timed = reviews.where(dated).select(*own, F.col("review_time").alias("_at"), slice_of(F.col("review_time")).alias("_slice"))
+    # At the same moment the version comes first.
+    order = Window.partitionBy("gmap_id", "_slice").orderBy("_at", F.col("_v").isNull(), "_v.version")
+    together = timed.unionByName(carried, allowMissingColumns=True)
+    found = together.withColumn("_found", F.last("_v", ignorenulls=True).over(order)).where(F.col("path").isNotNull())
+    undated = reviews.where(~dated).select(*own)
+    return found.select(*own, "_found.*").unionByName(undated, allowMissingColumns=True)
+
+
 # ---------------------------------------------------------------- incremental append
 
 def append_new_files(spark: SparkSession, log: BatchLog, lines: DataFrame, normalize_fn) -> int | None:

@@ -6,24 +6,24 @@ user rows, and a business listed with another address or state gets two
 business rows, so the fact lookup multiplies such reviews (one row per matching
 business row, or one row with a NULL key when nothing matches).
 
-The full refresh writes the normalised inputs once to a staging folder, builds
-the four tables from it, and reads ``dim_business`` back before the fact join,
-so the fact keys always agree with the written dimension.  Every table is
-overwritten; because keys depend only on the data, a rerun after a stop leaves
-the same tables as one clean run.
+The full refresh parses every line once into a staging table, builds the four
+tables from it, and reads the business keys back before the fact join, so the
+fact keys always agree with the written dimension.  No table changes before all
+input has been read.  Every table is overwritten; because keys depend only on
+the data, a rerun after a stop leaves the same tables as one clean run.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar
+from starmart.functions.files import ROUTED_SUFFIX
 from starmart.operators import normalize
 from starmart.operators.keys import with_surrogate_key
-from starmart.sources.sinks import write_parquet
+from starmart.sources.landing import landed_rows, with_line_numbers
+from starmart.sources.sinks import ParquetTables, Tables
 
 BUSINESS_ATTRIBUTES = [
     "gmap_id", "business_name", "description", "address", "url", "longitude",
@@ -92,41 +92,48 @@ def load_review_star(
     lines: DataFrame,
     out_dir: str,
     tables: tuple[str, ...] = STAR_TABLES,
+    sink: Tables | None = None,
 ) -> dict[str, DataFrame]:
-    """Full refresh from landed lines to the four star tables under `out_dir`, each overwritten.
+    """Full refresh from landed lines to the four star tables, each overwritten; returns them as read back.
 
-    Writes ``_staging/reviews``, ``_staging/businesses`` and ``rejected_lines``
-    first (one parse of the input), then the requested tables in the order
-    user, date, business, fact.  Returns the written tables read back.
+    The tables go to `sink`, without one to Parquet folders under `out_dir`.
+    There the load also keeps its staging table, ``_staging/lines`` (one parse of
+    the input), and the quarantine, ``rejected_lines``.  Tables are written in the
+    order user, date, business, fact.
     """
-    staging = os.path.join(out_dir, "_staging")
-    reviews_path = write_parquet(normalize.normalize_reviews(lines), staging, "reviews")
-    businesses_path = write_parquet(normalize.normalize_businesses(lines), staging, "businesses")
-    write_parquet(normalize.rejected_lines(lines), out_dir, "rejected_lines")
-    reviews = spark.read.parquet(reviews_path)
-    businesses = spark.read.parquet(businesses_path)
-
+    sink = sink or ParquetTables(out_dir)
+    work = ParquetTables(out_dir)
+    work.write(normalize.parsed_lines(lines), "_staging/lines")
+    parsed = work.read(spark, "_staging/lines")
+    reviews = parsed.where(F.col("review").isNotNull()).select("path", "line_no", "review.*")
+    businesses = parsed.where(F.col("business").isNotNull()).select("path", "line_no", "business.*")
+    rejects = parsed.where(F.col("rejected").isNotNull())
+    work.write(normalize.rejected_of(with_line_numbers(rejects, parsed) if "block" in parsed.columns else rejects), "rejected_lines")
+
+    builders = {
+        "dim_user": lambda: build_dim_user(reviews),
+        "dim_date": lambda: build_dim_date(reviews),
+        "dim_business": lambda: build_dim_business(businesses),
+        "fact_review": lambda: build_fact_review(
+            reviews, sink.read(spark, "dim_business") if "dim_business" in tables else build_dim_business(businesses)
+        ),
+    }
     written: dict[str, DataFrame] = {}
     for table in STAR_TABLES:
-        if table not in tables:
-            continue
-        if table == "dim_user":
-            df = build_dim_user(reviews)
-        elif table == "dim_date":
-            df = build_dim_date(reviews)
-        elif table == "dim_business":
-            df = build_dim_business(businesses)
-        else:
-            dim_path = os.path.join(out_dir, "dim_business")
-            if "dim_business" not in written:
-                dim = build_dim_business(businesses)
-            else:
-                dim = spark.read.parquet(dim_path)
-            df = build_fact_review(reviews, dim)
-        written[table] = spark.read.parquet(write_parquet(df, out_dir, table))
+        if table in tables:
+            sink.write(builders[table](), table)
+            written[table] = sink.read(spark, table)
     return written
 
 
+def load_landing_folder(spark: SparkSession, folder: str, work_dir: str, sink: Tables | None = None) -> dict[str, DataFrame]:
+    """Full refresh of the star from the gzipped JSON Lines files at any depth of `folder`; see `load_review_star`.
+
+    Files are routed by name and each is read once.  A corrupt one fails the load before any table changes.
+    """
+    return load_review_star(spark, landed_rows(spark, folder, f"*{ROUTED_SUFFIX}"), work_dir, sink=sink)
+
+
 def star_integrity_audit(
     dim_user: DataFrame, dim_business: DataFrame, dim_date: DataFrame, fact: DataFrame, reviews: DataFrame
 ) -> DataFrame:

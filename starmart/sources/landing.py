@@ -15,36 +15,43 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_landed_lines(spark: SparkSession, folder: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
-    """Every line of the files under `folder` (optionally those matching `glob`), with 1-based line numbers.
+def landed_rows(spark: SparkSession, folder: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
+    """Every line of the files under `folder`, read once, with a ``line_no`` that only rises within each ``block`` of a file.
 
     A name glob that matches nothing gives an empty table rather than an error.
+    A damaged file makes the job that reads it fail.
     """
-    reader = spark.read.format("text").option("recursiveFileLookup", str(recursive).lower())
+    reader = spark.read.format("text").option("recursiveFileLookup", str(recursive).lower()).option("ignoreCorruptFiles", "false")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.load(folder).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_file_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
+    return reader.load(folder).select(
+        _decoded_path(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("_row_id"),
-    )
-    blocks = raw.groupBy("_file_path", "_block").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_row_id").alias("_first_id")
-    )
-    per_file = Window.partitionBy("_file_path").orderBy("_block")
-    blocks = blocks.withColumn(
-        "_offset", F.coalesce(F.sum("_rows").over(per_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_file_path", "_block", "_offset", "_first_id")
-    return raw.join(blocks, ["_file_path", "_block"]).select(
-        _decoded_path(F.col("_file_path")).alias("path"),
-        (F.col("_offset") + F.col("_row_id") - F.col("_first_id") + 1).alias("line_no"),
-        "landed_at",
-        "line",
+        F.col("value").alias("line"),
     )
 
 
+def with_line_numbers(rows: DataFrame, every: DataFrame) -> DataFrame:
+    """`rows` of `landed_rows` with 1-based line numbers; `every` has all rows of the same files and the same reading."""
+    blocks = every.groupBy("path", "block").agg(F.count(F.lit(1)).alias("_rows"), F.min("line_no").alias("_first"))
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("path", "block", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = rows.join(shifts, ["path", "block"]).withColumn("line_no", F.col("line_no") + F.col("_shift"))
+    return numbered.select(*[c for c in rows.columns if c != "block"])
+
+
+def read_landed_lines(spark: SparkSession, folder: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
+    """Every line of the files under `folder` (optionally those matching `glob`), with 1-based line numbers.
+
+    Files are read twice, once to count their lines.  Store `landed_rows` and use
+    `with_line_numbers` on them to read large files only once.
+    """
+    rows = landed_rows(spark, folder, glob, recursive)
+    return with_line_numbers(rows, rows)
+
+
 def _decoded_path(uri):
     """File URIs are percent-encoded; '+' is literal in a path, so protect it before decoding."""
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^file:", "")

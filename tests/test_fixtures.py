@@ -157,6 +157,53 @@ def test_sales_report_seed_rows_in_order(spark):
     assert reasons == {7: "null_product", 8: "unknown_product"}
 
 
+def _write_gz(folder, name, rows):
+    os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+    with gzip.open(os.path.join(folder, name), "wt", encoding="utf-8", newline="") as f:
+        f.write("".join(rows))
+
+
+def test_landing_folder_fills_any_sink(spark, monkeypatch, tmp_path):
+    configure(spark)
+    files = tmp_path / "files"
+    _write_gz(files, "dt=1/a b/meta-Alaska.json.gz", [x + "\r\n" for x in META_ALASKA])
+    _write_gz(files, "dt=2/meta-New_Mexico.json.gz", [x + "\n" for x in META_NEW_MEXICO])
+    _write_gz(files, "dt=2/deep/er/review-Alaska.json.gz", [x + "\r" for x in REVIEW_ALASKA])
+    _write_gz(files, "dt=2/notes.json.gz", ["{}"])
+    parquet = star.load_landing_folder(spark, str(files), str(tmp_path / "star"))
+    assert parquet["fact_review"].count() == 7 and parquet["dim_business"].count() == 4
+    rejected = spark.read.parquet(f"{tmp_path}/star/rejected_lines").collect()
+    assert sorted((r.path.rsplit("/", 1)[1], r.line_no, r.entity, r.line) for r in rejected) == [
+        ("meta-Alaska.json.gz", 5, "business", META_ALASKA[4]), ("review-Alaska.json.gz", 6, "review", ""),
+    ]
+
+    # A stand-in for the database: what would be sent to it is kept as Parquet.
+    database = sinks.ParquetTables(str(tmp_path / "database"))
+    monkeypatch.setattr(sinks, "write_jdbc", lambda df, url, table, options: database.write(df, table))
+    monkeypatch.setattr(sinks, "read_jdbc", lambda session, url, table, options: database.read(session, table))
+    sink = sinks.DatabaseTables("jdbc:any", {"driver": "any"})
+    stored = star.load_landing_folder(spark, str(files), str(tmp_path / "work"), sink)
+    for name, table in parquet.items():
+        want = table.withColumn("hours", F.to_json("hours")) if name == "dim_business" else table
+        assert sorted(map(str, want.collect())) == sorted(map(str, stored[name].collect()))
+    assert dict(stored["dim_business"].dtypes)["hours"] == "string"
+
+
+def test_corrupt_file_changes_no_table(spark, tmp_path):
+    configure(spark)
+    files = tmp_path / "files"
+    _write_gz(files, "review-Alaska.json.gz", [x + "\n" for x in REVIEW_ALASKA * 500])
+    _write_gz(files, "meta-Alaska.json.gz", [x + "\n" for x in META_ALASKA])
+    before = {n: t.count() for n, t in star.load_landing_folder(spark, str(files), str(tmp_path / "star")).items()}
+    whole = (files / "review-Alaska.json.gz").read_bytes()
+    # Cut short on purpose, as a broken download would be.
+    (files / "review-Alaska.json.gz").write_bytes(whole[: len(whole) // 2])
+    _write_gz(files, "meta-Texas.json.gz", ['{"gmap_id":"new"}\n'])
+    with pytest.raises(Exception, match="(?i)unexpected end|corrupt|EOF|FAILED_READ_FILE"):
+        star.load_landing_folder(spark, str(files), str(tmp_path / "star"))
+    assert {n: spark.read.parquet(f"{tmp_path}/star/{n}").count() for n in star.STAR_TABLES} == before
+
+
 def test_jdbc_round_trip_overwrites(spark):
     orders, products, _ = _shop(spark)
     report = sales.sales_report(orders, products).withColumn("total_order_spent", F.col("total_order_spent").cast("decimal(31,2)"))

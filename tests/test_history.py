@@ -136,3 +136,11 @@ def test_history_takes_files_in_any_order(spark, tmp_path):
         (1, "A", T0, T0 + 6 * HOUR, False), (2, "B", T0 + 6 * HOUR, T0 + 8 * HOUR, False),
         (3, "C", T0 + 8 * HOUR, T0 + 9 * HOUR, False), (4, "B", T0 + 9 * HOUR, None, True),
     ]
+
+
+def test_history_splits_a_version_that_a_late_file_interrupts(spark, tmp_path):
+    table = _business_table(
+        spark, tmp_path, history.merge_history,
+        [("p1", T0, "A"), ("p3", T0 + 3 * HOUR, "A")], [("p5", T0 + 10 * HOUR, "A")], [("p2", T0 + 2 * HOUR, "B")],
+    )
+    assert [(r.business_name, r.valid_from) for r in table.orderBy("version").collect()] == [("A", T0), ("B", T0 + 2 * HOUR), ("A", T0 + 3 * HOUR)]
