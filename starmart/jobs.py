@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import normalize
 from starmart.operators.versioned import BatchLog, VersionedTable
-from starmart.plans import catalog, checks, history, lines, reviews, sales, star
+from starmart.plans import catalog, checks, history, lines, neighbours, reviews, sales, signals, star
 from starmart.plans.incremental import ReviewStar
 from starmart.session import configure, run_dir, shared_dir
 from starmart.sources.tables import read_table, spread_for_parsing
@@ -38,6 +38,12 @@ def _businesses(spark: SparkSession, tables_dir: str, context: bool = False) ->
     return normalize.normalize_businesses(_lines(spark, tables_dir), context=context)
 
 
+def _all_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews from both landing feeds, that of the map pages and that of the app."""
+    both = _raw_lines(spark, tables_dir).unionByName(read_table(spark, tables_dir, "app_lines"))
+    return normalize.normalize_reviews(spread_for_parsing(both))
+
+
 def _shop(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     configure(spark)
     return read_table(spark, tables_dir, name)
@@ -319,6 +325,39 @@ def star_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- neighbours and signals
+
+
+def nearest_competitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest businesses in the same line of trade, for each business."""
+    return neighbours.nearest_competitors(history.merge_businesses(None, _businesses(spark, tables_dir, context=True)))
+
+
+def frequently_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products whose buyers overlap most with those of each product."""
+    return neighbours.frequently_bought_together(_shop(spark, tables_dir, "shop_orders"), _shop(spark, tables_dir, "products"))
+
+
+def reviewer_session_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sittings in which a reviewer reviews five different businesses or more."""
+    return signals.review_bursts(_all_reviews(spark, tables_dir))
+
+
+def business_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of the listed rating from drop to drop, beside the reviews written in between."""
+    return signals.business_rating_drift(_businesses(spark, tables_dir, context=True), _reviews(spark, tables_dir))
+
+
+def category_complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words per business category that most set bad reviews apart from good ones."""
+    return signals.category_complaint_words(_businesses(spark, tables_dir), _all_reviews(spark, tables_dir))
+
+
+def landed_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and value types of the landed records, with the time they were first and last seen."""
+    return signals.landed_schema_profile(_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- link catalog
 
 
