@@ -4,7 +4,8 @@ Every run of three words of a text is hashed and joined to the same hashes of
 known license notices.  A hit votes for a diagonal: the word of the text where
 the notice would begin.  A notice quoted word for word gathers all its votes on
 one diagonal.  Inserted or missing words shift the rest of it to a neighbouring
-one, so neighbouring diagonals are merged into a span before it is judged.
+one, so neighbouring diagonals are merged into a span.  Votes only propose spans:
+a notice counts by how many of its words stand in their places along them.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def templates(spark: SparkSession, phrases: dict[str, list[str]], notices: dict[
     return frame.select(
         "template", "label", "exact", (F.size("t") - GRAM + 1).alias("grams"), "t",
         F.explode(F.sequence(F.lit(0), F.size("t") - GRAM)).alias("place"),
-    ).select("template", "label", "exact", "grams", "place", F.xxhash64(*_gram("t", "place")).alias("hash"), F.array(*_gram("t", "place")).alias("run"))
+    ).select("template", "label", "exact", "grams", "place", "t", F.xxhash64(*_gram("t", "place")).alias("hash"), F.array(*_gram("t", "place")).alias("run"))
 
 
 def find_licenses(
@@ -77,7 +78,8 @@ def find_licenses(
     n_words, n_base (places where a phrase stands), first_word and last_word
     (the first and last such place, counted in words from 0, else NULL),
     base_labels (of phrases) and labels (of phrases and notices), sorted and
-    joined by commas, and score, the largest share of a template found.  NULL
+    joined by commas, and score, the largest share of a template's words found in
+    their places, 0 without any.  NULL
     or empty text has no words and no labels.  Rows that repeat a doc_id are
     judged one by one.  Templates have three words or more.
     """
@@ -92,10 +94,16 @@ def find_licenses(
         # The templates are the few sentences given, so their size has nothing to do with the corpus.
         runs.withColumn("hash", F.when(F.col("at") >= 0, F.xxhash64(*_gram("w", "at")))).join(F.broadcast(known), F.col("hash") == F.col("known"), "left")
         .where((F.col("at") < 0) | (F.col("run") == F.array(*_gram("w", "at"))))
+        .withColumn("diagonal", F.col("at") - F.col("place"))
+    )
+    # Places of the template whose word stands where this diagonal puts it.
+    standing = F.filter(
+        F.sequence(F.lit(0), F.size("t") - 1),
+        lambda i: (F.col("diagonal") + i >= 0) & (F.get("w", F.greatest(F.col("diagonal") + i, F.lit(0))) == F.get("t", i)),
     )
     diagonals = hits.groupBy(
-        "row", "doc_id", "n_words", "template", "label", "exact", "grams", (F.col("at") - F.col("place")).alias("diagonal")
-    ).agg(F.count(F.lit(1)).alias("votes"), F.min("at").alias("from"))
+        "row", "doc_id", "n_words", "template", "label", "exact", "grams", "diagonal"
+    ).agg(F.count(F.lit(1)).alias("votes"), F.min("at").alias("from"), F.size(F.first("t")).alias("size"), F.first(standing).alias("standing"))
     # Diagonals merge while they shift by a few words and the text between them is shorter than the notice.
     order = Window.partitionBy("row", "template").orderBy("from", "diagonal")
     breaks = F.coalesce(
@@ -105,8 +113,11 @@ def find_licenses(
     spans = (
         diagonals.withColumn("span", F.sum(breaks.cast("int")).over(order))
         .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "grams", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-        .withColumn("share", F.least(F.col("votes") / F.col("grams"), F.lit(1.0)))
+        .agg(
+            F.sum("votes").alias("votes"), F.min("diagonal").alias("start"),
+            (F.size(F.array_distinct(F.flatten(F.collect_list("standing")))) / F.first("size")).alias("share"),
+        )
+        .withColumn("share", F.when(F.col("template").isNotNull(), F.col("share")))
     )
     base = F.col("exact") & (F.col("votes") == F.col("grams"))
     found = base | (~F.col("exact") & (F.col("share") >= SHARE))
