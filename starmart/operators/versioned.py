@@ -29,10 +29,14 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None while nothing exists there; a damaged table still raises."""
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None while nothing exists there; a damaged table still raises.
+
+    With the declared `schema` (partition columns included), a folder that holds
+    no rows yet, such as after an empty or interrupted first write, is an empty table.
+    """
     fs, p = _fs(spark, path)
-    return spark.read.parquet(path) if fs.exists(p) else None
+    return spark.read.schema(schema).parquet(path) if fs.exists(p) else None
 
 
 def _committed_numbers(spark: SparkSession, parent: str, prefix: str, marker_sub: str) -> list[int]:

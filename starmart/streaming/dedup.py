@@ -30,6 +30,9 @@ from starmart.operators.versioned import read_if_written
 
 MONTH_MS = 30 * 86_400_000
 KEY = ["user_id", "gmap_id", "review_time"]
+KEY_SCHEMA = "user_id string, gmap_id string, review_time bigint, batch bigint, month bigint"
+# A month's new keys are written by several tasks, since most reviews of a batch share a month.
+KEY_PARTS = 16
 ROW_COLUMNS = normalize.REVIEW_COLUMNS
 
 
@@ -46,7 +49,7 @@ def dedup_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     firsts = reviews.where(has_key).groupBy(*KEY).agg(
         F.min_by(F.struct(*ROW_COLUMNS), F.struct("landed_at", "path", "line_no")).alias("r")
     ).select("r.*")
-    seen = read_if_written(spark, f"{out}/keys")
+    seen = read_if_written(spark, f"{out}/keys", KEY_SCHEMA)
     if seen is not None:
         months = [r.month for r in reviews.where(has_key).select(_month().alias("month")).distinct().collect()]
         firsts = firsts.join(seen.where((F.col("batch") < batch_id) & F.col("month").isin(months)).select(*KEY), KEY, "left_anti")
@@ -54,7 +57,7 @@ def dedup_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     kept = firsts.select(*ROW_COLUMNS).unionByName(reviews.where(~has_key).select(*ROW_COLUMNS))
     kept.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
     keys = firsts.select(*KEY, _month().alias("month"))
-    keys.repartition("month").write.mode("overwrite").partitionBy("month").parquet(f"{out}/keys/batch={batch_id}")
+    keys.repartition("month", F.pmod(F.xxhash64(*KEY), F.lit(KEY_PARTS))).write.mode("overwrite").partitionBy("month").parquet(f"{out}/keys/batch={batch_id}")
     firsts.unpersist()
     reviews.unpersist()
 

@@ -53,7 +53,7 @@ def count_batch(batch: DataFrame, batch_id: int, out: str, delay_ms: int = DAY_M
     spark = batch.sparkSession
     reviews = batch.select("landed_at", in_calendar(F.col("review_time")).alias("review_time")).where("review_time IS NOT NULL").persist()
     own = reviews.groupBy("landed_at").agg(F.max("review_time").alias("max_time"))
-    earlier = read_if_written(spark, f"{out}/max")
+    earlier = read_if_written(spark, f"{out}/max", "landed_at timestamp, max_time bigint, batch bigint")
     maxima = own
     if earlier is not None:
         every = own.unionByName(earlier.where(F.col("batch") < batch_id).select("landed_at", "max_time"))
