@@ -39,7 +39,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.stored import lists, map_texts, stored
+from starmart.llm.stored import lists, map_texts, stored, temporary_tables
 from starmart.llm.tokens import U64, mix, shingles
 from starmart.operators.graph import connected_components
 
@@ -251,11 +251,8 @@ def _all_pairs(entries: DataFrame, percent: int, by_size: bool = False) -> DataF
     )
 
 
-def groups_of_sets(keyed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, by_size: bool = False) -> DataFrame:
-    """(doc_id, n, component_id) for every row of `keyed`, which has the columns of `prefixes` and is read several times.
-
-    `sets_of` gives the whole sets (doc_id, shingles) of some documents (doc_id).
-    """
+def _names(keyed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, by_size: bool) -> DataFrame:
+    """(a, b, component) for every class of equal sets; see `groups_of_sets`."""
     classes = stored(
         keyed.where("n > 0 AND doc_id IS NOT NULL")
         .groupBy("a", "b")
@@ -284,13 +281,24 @@ def groups_of_sets(keyed: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     if links:
         merged = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "c")
         entries = stored(_named(entries, merged), "entries")
-    entries = _open(_with_rest(entries, percent))
+    # Read several times from here on, once for either side of a pair.
+    entries = stored(_open(_with_rest(entries, percent)), "open")
     pairs = stored(_all_pairs(entries, percent, by_size), "pairs")
     links.append(_links(pairs, sets(pairs.select(F.explode(F.array("x", "y")).alias("id"))), percent))
     groups = connected_components(reduce(DataFrame.unionByName, links)).select(F.col("node").alias("id"), "component")
     names = classes.select("a", "b", "id").join(groups, "id", "left").select("a", "b", F.coalesce("component", "id").alias("component"))
+    return stored(names, "names", lasting=True)
+
+
+def groups_of_sets(keyed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, by_size: bool = False) -> DataFrame:
+    """(doc_id, n, component_id) for every row of `keyed`, which has the columns of `prefixes` and is read several times.
+
+    `sets_of` gives the whole sets (doc_id, shingles) of some documents (doc_id).
+    """
+    with temporary_tables(keyed.sparkSession):
+        names = _names(keyed, sets_of, percent, by_size)
     return (
-        keyed.select("doc_id", "n", "a", "b").join(stored(names, "names"), ["a", "b"], "left")
+        keyed.select("doc_id", "n", "a", "b").join(names, ["a", "b"], "left")
         .select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
     )
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.tokens import in_blocks
 from starmart.session import configure, run_dir
@@ -14,17 +15,37 @@ from starmart.session import configure, run_dir
 ROWS_PER_BATCH = 500
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+_scopes: list[list[str]] = []
+
+
+def stored(df: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Writes `df` as Parquet in a new shared folder and reads it back.
 
     Later steps then start from files that every executor sees, so a lost
-    executor costs its own tasks and never the steps before.
+    executor costs its own tasks and never the steps before.  Within
+    `temporary_tables`, a table that isn't `lasting` goes at the end.
     """
     path = run_dir(df.sparkSession, purpose)
+    if _scopes and not lasting:
+        _scopes[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tables that `stored` writes inside, once the work inside is done or has failed."""
+    made: list[str] = []
+    _scopes.append(made)
+    try:
+        yield
+    finally:
+        _scopes.remove(made)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def map_texts(
     df: DataFrame, function: Callable[[list[bytes]], dict[str, object]], schema: str, keep: tuple[str, ...] = ("doc_id",)
 ) -> DataFrame:

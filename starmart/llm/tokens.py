@@ -8,7 +8,6 @@ Python objects.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,11 +33,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(32))
 
 
-@functools.lru_cache(maxsize=2)
+# A plain table, since functions are sent to workers by value and may not rely on an installed package.
+_known_powers: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int) -> np.ndarray:
-    out = np.full(_BLOCK + 1, base, dtype=U64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    if base not in _known_powers:
+        out = np.full(_BLOCK + 1, base, dtype=U64)
+        out[0] = 1
+        _known_powers[base] = np.multiply.accumulate(out)
+    return _known_powers[base]
 
 
 class Words:

@@ -1,14 +1,19 @@
 """The document operators against brute force on small rows, odd ones included."""
 
 import itertools
+import os
 import random
 import re
+import subprocess
+import sys
 from collections import defaultdict
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from starmart.llm import fingerprints, leaks, licenses, lines, similar
+from starmart import session
+from starmart.llm import fingerprints, leaks, licenses, lines, similar, tokens
 
 RANDOM = random.Random(5)
 WORDS = ["the", "of", "and", *["".join(RANDOM.choices("abcdefgh", k=5)) for _ in range(400)]]
@@ -132,3 +137,13 @@ def test_near_copies_equal_all_pairs(spark):
             group = {k: low if v == high else v for k, v in group.items()}
     got = {r.doc_id: r.class_id for r in fingerprints.near_copies(prints).collect()}
     assert got == group and 10 < len(set(group.values())) < len(texts) - 10
+
+
+def test_word_hashes_need_no_installed_package():
+    """What Spark sends to a worker runs in a process that can't import the library."""
+    session.ship_package()
+    sent = cloudpickle.dumps(lambda texts: [x.tolist() for x in tokens.shingles(texts, 2)])
+    program = "import pickle, sys; print(pickle.load(sys.stdin.buffer)([b'a b c', b'']))\ntry: import starmart\nexcept ImportError: print('absent')"
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", program], input=sent, capture_output=True, cwd="/", env=environment, check=True)
+    assert done.stdout.decode().splitlines() == [str([x.tolist() for x in tokens.shingles([b"a b c", b""], 2)]), "absent"]
