@@ -36,7 +36,7 @@ from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.stored import lists, map_texts, stored, temporary_tables
@@ -197,10 +197,11 @@ def _with_rest(entries: DataFrame, percent: int) -> DataFrame:
     A class is close when another of its size could be similar without a common rare shingle.
     If a prefix ends among the rare shingles, others may follow it, and the class counts as close.
     """
-    spread = entries.where("few AND NOT light").groupBy("id").agg(F.count(F.lit(1)).alias("spread"))
-    rest = F.col("n") - F.col("rare") + F.coalesce("spread", F.lit(0))
-    close = (F.col("rare") == F.col("p")) | (rest * (100 + percent) >= F.col("n") * 2 * percent)
-    return entries.join(spread, "id", "left").withColumn("rest", rest).withColumn("close", close)
+    # A class has as many entries as its prefix is long, and no more.
+    spread = F.count_if(F.col("few") & ~F.col("light")).over(Window.partitionBy("id"))
+    rest = F.col("n") - F.col("rare") + spread
+    close = (F.col("rare") == F.col("p")) | (F.col("rest") * (100 + percent) >= F.col("n") * 2 * percent)
+    return entries.withColumn("rest", rest).withColumn("close", close)
 
 
 def _packed(entries: DataFrame) -> DataFrame:
@@ -279,8 +280,9 @@ def _names(keyed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent:
                 heavy = stored(_open(_follow_hubs(heavy, near)), "heavy")
                 links.append(near)
     if links:
-        merged = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "c")
-        entries = stored(_named(entries, merged), "entries")
+        # Every class is still its own component here, so its name comes with its id, in the same shuffle as what follows.
+        merged = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "id")
+        entries = entries.join(merged, "id", "left").withColumn("c", F.coalesce("component", "id")).drop("component")
     # Read several times from here on, once for either side of a pair.
     entries = stored(_open(_with_rest(entries, percent)), "open")
     pairs = stored(_all_pairs(entries, percent, by_size), "pairs")
