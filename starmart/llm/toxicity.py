@@ -173,6 +173,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """`docs` without the documents that a model fitted to all `labels` takes for toxic."""
-    judged = score(docs, _learned(docs, labels), tuple(docs.columns))
-    return judged.where("score < 0.5").select(docs.columns)
+    """`docs` without the documents that a model fitted to all `labels` takes for toxic.
+
+    All columns stay, whatever their names.  NULL text is judged as empty, rows
+    without doc_id or label are judged like any other, and repeated rows stay or
+    go together.  Without labels every document stays.
+    """
+    plain = docs.toDF(*[c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)])
+    judged = score(plain, _learned(docs, labels), tuple(plain.columns))
+    return judged.where("score < 0.5").drop("score").toDF(*docs.columns)

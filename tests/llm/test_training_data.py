@@ -107,6 +107,12 @@ def test_naming_a_group_is_not_toxic(spark):
     assert len(scores) == len(ODD) and all(0 <= r.score <= 1 for r in scores)
     assert toxicity.fit(labelled.limit(0)).score([b"x"])[0] < 1e-9
 
+    docs = labelled.selectExpr("doc_id", "text", "1 AS score", "'x' AS column_0").unionByName(spark.createDataFrame([(None, None, 2, "y")] * 2, "doc_id long, text string, score int, column_0 string"))
+    kept = toxicity.without_toxic(docs, labelled.select("doc_id", "toxic"))
+    assert kept.columns == docs.columns and kept.where("text LIKE '%scumbags%'").count() == 0
+    assert kept.where("doc_id IS NULL AND score = 2").count() == 2
+    assert toxicity.without_toxic(docs, labelled.select("doc_id", "toxic").limit(0)).count() == 602
+
 
 def test_secrets_and_their_places(spark):
     # Invented credentials in invented prose.
