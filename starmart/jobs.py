@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators import normalize
 from starmart.operators.versioned import BatchLog, VersionedTable
-from starmart.plans import catalog, checks, history, lines, neighbours, reviews, sales, signals, star
+from starmart.plans import catalog, checks, history, lines, neighbours, reviewers, reviews, sales, shop_load, signals, star
 from starmart.plans.incremental import ReviewStar
 from starmart.session import configure, run_dir, shared_dir
+from starmart.sources.sinks import ParquetTables
 from starmart.sources.tables import read_table, spread_for_parsing
 
 
@@ -38,10 +39,10 @@ def _businesses(spark: SparkSession, tables_dir: str, context: bool = False) ->
     return normalize.normalize_businesses(_lines(spark, tables_dir), context=context)
 
 
-def _all_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _all_reviews(spark: SparkSession, tables_dir: str, context: bool = False) -> DataFrame:
     """Reviews from both landing feeds, that of the map pages and that of the app."""
     both = _raw_lines(spark, tables_dir).unionByName(read_table(spark, tables_dir, "app_lines"))
-    return normalize.normalize_reviews(spread_for_parsing(both))
+    return normalize.normalize_reviews(spread_for_parsing(both), context=context)
 
 
 def _shop(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -126,6 +127,14 @@ def shop_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def shop_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the load of the shop tables refuses, with every rule they break; the others are written."""
+    out = run_dir(spark, "shop-tables")
+    return shop_load.load_shop_tables(
+        *[_shop(spark, tables_dir, t) for t in ("shop_users", "products", "shop_orders")], ParquetTables(f"{out}/staging"), ParquetTables(f"{out}/tables")
+    )
+
+
 def duplicate_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Email addresses shared by several accounts, ignoring case and surrounding blanks."""
     return checks.duplicate_emails(_shop(spark, tables_dir, "shop_users"))
@@ -338,6 +347,19 @@ def frequently_bought_together(spark: SparkSession, tables_dir: str) -> DataFram
     return neighbours.frequently_bought_together(_shop(spark, tables_dir, "shop_orders"), _shop(spark, tables_dir, "products"))
 
 
+def co_reviewing_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of reviewers who meet at three or more businesses within a day."""
+    return reviewers.co_reviewing_pairs(_all_reviews(spark, tables_dir))
+
+
+def business_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One document per business, written in order of its id so that a page is found in few row groups."""
+    pages = reviewers.business_pages(business_dim_upsert(spark, tables_dir), _all_reviews(spark, tables_dir, context=True))
+    out = run_dir(spark, "business-pages")
+    pages.repartitionByRange("gmap_id").sortWithinPartitions("gmap_id").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def reviewer_session_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sittings in which a reviewer reviews five different businesses or more."""
     return signals.review_bursts(_all_reviews(spark, tables_dir))

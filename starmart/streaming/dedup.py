@@ -41,20 +41,31 @@ def _month() -> Column:
     return F.floor(F.col("review_time") / MONTH_MS)
 
 
-def dedup_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Keeps the first arrival of every key in one micro-batch of reviews and records the new keys."""
+def _has_key() -> Column:
+    return F.col("user_id").isNotNull() & F.col("gmap_id").isNotNull() & F.col("review_time").isNotNull()
+
+
+def _first_arrivals(reviews: DataFrame, columns: list[str]) -> DataFrame:
+    return reviews.where(_has_key()).groupBy(*KEY).agg(F.min_by(F.struct(*columns), F.struct("landed_at", "path", "line_no")).alias("r")).select("r.*")
+
+
+def without_copies(reviews: DataFrame) -> DataFrame:
+    """The reviews that the stream would keep of a whole table with landed_at."""
+    return _first_arrivals(reviews, ROW_COLUMNS).unionByName(reviews.where(~_has_key()).select(*ROW_COLUMNS))
+
+
+def dedup_batch(batch: DataFrame, batch_id: int, out: str, columns: list[str] = ROW_COLUMNS) -> None:
+    """Keeps `columns` of the first arrival of every key in one micro-batch of reviews and records the new keys."""
     spark = batch.sparkSession
     reviews = batch.persist()
-    has_key = F.col("user_id").isNotNull() & F.col("gmap_id").isNotNull() & F.col("review_time").isNotNull()
-    firsts = reviews.where(has_key).groupBy(*KEY).agg(
-        F.min_by(F.struct(*ROW_COLUMNS), F.struct("landed_at", "path", "line_no")).alias("r")
-    ).select("r.*")
+    has_key = _has_key()
+    firsts = _first_arrivals(reviews, columns)
     seen = read_if_written(spark, f"{out}/keys", KEY_SCHEMA)
     if seen is not None:
         months = [r.month for r in reviews.where(has_key).select(_month().alias("month")).distinct().collect()]
         firsts = firsts.join(seen.where((F.col("batch") < batch_id) & F.col("month").isin(months)).select(*KEY), KEY, "left_anti")
     firsts = firsts.persist()
-    kept = firsts.select(*ROW_COLUMNS).unionByName(reviews.where(~has_key).select(*ROW_COLUMNS))
+    kept = firsts.unionByName(reviews.where(~has_key).select(*columns))
     kept.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
     keys = firsts.select(*KEY, _month().alias("month"))
     keys.repartition("month", F.pmod(F.xxhash64(*KEY), F.lit(KEY_PARTS))).write.mode("overwrite").partitionBy("month").parquet(f"{out}/keys/batch={batch_id}")

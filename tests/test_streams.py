@@ -1,12 +1,14 @@
 """Streams whose first batches bring nothing, or stop half-way, on reviews made up for these tests."""
 
-from datetime import datetime, timezone
+import random
+from collections import Counter
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from starmart.operators import normalize
 from starmart.session import configure
-from starmart.streaming import dedup, hourly
+from starmart.streaming import alerts, dedup, hourly
 
 DAY = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -39,3 +41,30 @@ def test_streams_repeat_a_batch_that_stopped_while_its_first_state_was_written(s
     hourly.count_batch(_reviews(spark, {"line_no": 1, **KNOWN}), 0, f"{tmp_path}/hourly")
     assert dedup.read_dedup(spark, f"{tmp_path}/dedup").count() == 1
     assert hourly.read_hourly_counts(spark, f"{tmp_path}/hourly").first().reviews == 1
+
+
+@pytest.mark.parametrize("cuts", [[], [3, 4, 11], [7]], ids=str)
+def test_alerts_are_the_same_however_files_are_batched(spark, tmp_path, cuts):
+    pick = random.Random(6)
+    files = [(DAY + timedelta(days=n // 2), f"file {n % 2} of {n // 2}") for n in range(14)]
+    rows = [
+        {"landed_at": landed, "path": path, "line_no": n, "user_id": pick.choice([None, "u", "v", "w"]), "gmap_id": pick.choice([None, "g", "g", "h"]),
+         "review_time": pick.randrange(12), "rating": pick.choice([None, 1.0, 1.0, 2.0, 2.0, 2.5])}
+        for landed, path in files for n in range(pick.randrange(9))
+    ]
+    want, copies, run = set(), set(), Counter()
+    for r in rows:
+        key = (r["user_id"], r["gmap_id"], r["review_time"])
+        if key in copies or r["gmap_id"] is None or r["rating"] is None:
+            copies |= {key} if None not in key else set()
+            continue
+        copies |= {key} if None not in key else set()
+        run[r["gmap_id"]] = run[r["gmap_id"]] + 1 if r["rating"] <= 2 else 0
+        if run[r["gmap_id"]] == 3:
+            want.add((r["gmap_id"], r["path"], r["line_no"], r["landed_at"].replace(tzinfo=None)))
+    for n, (lo, hi) in enumerate(zip([0, *cuts], [*cuts, 14], strict=True)):
+        batch = _reviews(spark, *[r for r in rows if (r["landed_at"], r["path"]) in files[lo:hi]])
+        for _ in range(1 + n % 2):
+            alerts.alert_batch(batch, n, f"{tmp_path}/alerts")
+    got = [(r.gmap_id, r.path, r.line_no, r.alerted_at) for r in alerts.read_alerts(spark, f"{tmp_path}/alerts").collect()]
+    assert sorted(got) == sorted(want) and want
