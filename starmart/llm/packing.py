@@ -38,6 +38,8 @@ class Encoder:
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.end = len(table)
+        if self.end > np.iinfo(np.uint16).max:
+            raise ValueError(f"{self.end} tokens and an end of document don't fit into ids of 16 bits")
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of `text` and the end-of-document id."""

@@ -10,7 +10,9 @@ required share of the secrets among them.
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,6 +41,7 @@ LENGTH = BEFORE + INSIDE + AFTER
 STRIDE = INSIDE // 2
 ROWS_AT_ONCE = 1000
 EXAMPLES = 4000
+PRACTICE = 600
 RECALL = 0.98
 
 
@@ -194,6 +197,55 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.scale * self._forward(codes)[0] + self.shift, -30, 30)))
 
 
+_LOWER, _DIGITS, _HEX = string.ascii_lowercase, string.digits, "0123456789abcdef"
+_MIXED = string.ascii_letters + _DIGITS
+# What random keys are made of, and words for what only looks like one.
+ALPHABETS = (_MIXED, _MIXED + "+/", _MIXED + "-_", string.ascii_uppercase + _DIGITS, _LOWER + _DIGITS)
+WORDS = "access app backup blog build cache client config data docs file final home image index item log main news order page part photo project public release report server static test update user version video".split()
+HARMLESS = ("uuid", "date", "path", "card", "name")
+
+
+def random_key(pick: random.Random, alphabet: str) -> str:
+    """A made-up key of 20 to 64 characters."""
+    return "".join(pick.choices(alphabet, k=pick.choice((20, 24, 32, 40, 48, 64))))
+
+
+def harmless_run(pick: random.Random, kind: str) -> str:
+    """A made-up run of key characters with digits that is no secret: an identifier, date, path, card number or file name."""
+    digits = lambda n: "".join(pick.choices(_DIGITS, k=n))
+    words = lambda low, high, by: by.join(pick.choices(WORDS, k=pick.randint(low, high)))
+    date = f"{pick.randint(1970, 2039)}-{pick.randint(1, 12):02}-{pick.randint(1, 28):02}"
+    if kind == "uuid":
+        return "-".join("".join(pick.choices(_HEX, k=n)) for n in (8, 4, 4, 4, 12))
+    if kind == "date":
+        return pick.choice((f"{date}-{words(1, 3, '-')}-{digits(2)}", f"{date}/{date}", f"{date}T{digits(6)}.{digits(6)}"))
+    if kind == "path":
+        return f"{words(2, 4, '/')}/{date.replace('-', pick.choice('-/'))}/{words(1, 2, '_')}{digits(pick.randint(1, 4))}.{pick.choice(('html', 'log', 'png', 'txt'))}"
+    if kind == "card":
+        return pick.choice(("", "-")).join(digits(4) for _ in range(pick.choice((4, 4, 5))))
+    version = pick.choice(("", ".", f"-{digits(1)}.{digits(pick.randint(1, 2))}.{digits(pick.randint(1, 4))}"))
+    return pick.choice((str, str.upper, str.title))(words(4, 6, pick.choice(("", "-", "_", "."))) + version)
+
+
+def practice_findings(each: int, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and labels of `each` made-up keys of every alphabet and `each` harmless runs of every kind, in plain sentences.
+
+    Patterns find few kinds of secret, and the long runs beside them seldom hold
+    digits, so findings alone would not tell a random key from a long number.
+    """
+    pick = random.Random(seed)
+    codes, secret = [], []
+    for label, kinds, make in ((1.0, ALPHABETS, random_key), (0.0, HARMLESS, harmless_run)):
+        for kind in kinds:
+            for _ in range(each):
+                written = pick.choice((str, str, str.upper))
+                run, before = make(pick, kind), written(" ".join(pick.choices(WORDS, k=4))) + pick.choice((" ", ": ", " (", "\n", '"', "!! "))
+                windows = _windows(Finding("model", len(before), len(before) + len(run)))
+                codes.append(_codes(before + run + pick.choice((" ", ", ", ") ", '" ', "!! ")) + written(pick.choice(WORDS)), [pick.choice(windows)])[0])
+                secret.append(label)
+    return np.stack(codes), np.array(secret)
+
+
 def labelled_findings(docs: DataFrame, most: int = EXAMPLES) -> DataFrame:
     """(codes, secret): at most `most` findings of the patterns and as many other long runs without a digit, drawn by hash.
 
@@ -218,12 +270,13 @@ def labelled_findings(docs: DataFrame, most: int = EXAMPLES) -> DataFrame:
 
 
 def learn_secrets(findings: DataFrame) -> Network | None:
-    """A network trained on `findings`, or None when they aren't of both kinds."""
+    """A network trained on `findings` and on made-up keys and harmless runs, or None when the findings aren't of both kinds."""
     rows = findings.orderBy("codes", "secret").toPandas()
     secret = rows["secret"].to_numpy(float)
     if len(set(secret)) < 2:
         return None
-    return Network().train(np.stack([np.frombuffer(c, np.uint8) for c in rows["codes"]]), secret)
+    codes, labels = practice_findings(PRACTICE)
+    return Network().train(np.concatenate([np.stack([np.frombuffer(c, np.uint8) for c in rows["codes"]]), codes]), np.concatenate([secret, labels]))
 
 
 def find_secrets(docs: DataFrame, network: Network | None) -> DataFrame:

@@ -1,10 +1,12 @@
 """Chat formatting, packing, mixing and the trained classifiers on small rows made up for these tests."""
 
+import base64
 import os
 import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from starmart.llm import chat, mixing, packing, secrets, toxicity
 
@@ -135,6 +137,25 @@ def test_secrets_and_their_places(spark):
     assert got == [[("model", 4, 44 + len(path))], [("access", 4, 24), ("model", 24, 65)]]
 
 
+def test_made_up_keys_are_told_from_harmless_runs():
+    network = secrets.Network().train(*secrets.practice_findings(500, seed=8), epochs=8)
+    pick = random.Random(9)
+
+    def share_found(make, kind):
+        runs = [make(pick, kind) for _ in range(200)]
+        texts = [f"You can reach it with {run} when needed." for run in runs]
+        return sum(network.judge(t, [secrets.Finding("model", 22, 22 + len(run))])[0] >= network.threshold for t, run in zip(texts, runs, strict=True)) / 200
+
+    assert all(share_found(secrets.random_key, letters) >= 0.9 for letters in secrets.ALPHABETS)
+    assert all(share_found(secrets.harmless_run, kind) <= 0.05 for kind in secrets.HARMLESS)
+
+
+def test_a_vocabulary_beyond_16_bits_is_refused():
+    ranks = b"\n".join(base64.b64encode(n.to_bytes(3)) + b" %d" % n for n in range(1 << 16))
+    with pytest.raises(ValueError, match="16 bits"):
+        packing.Encoder(ranks)
+
+
 def test_the_threshold_keeps_the_required_recall():
     # Secrets and other runs that look alike, one in ten a secret, so that all scores are low.
     rng = np.random.default_rng(4)
