@@ -23,6 +23,8 @@ SPAN = 9
 # Places of the window that each seed looks at.
 SEEDS = ((0, 1, 2, 6, 7, 8), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7, 8))
 SHARE = 0.6
+# Shorter items are everyday phrases, which a document may hold without having copied them.
+PHRASE = 5
 # A stretch of so many words of an item is enough for a leak, however long the item is.
 STRETCH = 30
 # Places where an item would begin in a document differ by less than this within one copy, if words were added or left out.
@@ -110,5 +112,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`docs` without the documents that repeat a benchmark item."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """`docs` without the documents that repeat a benchmark item of `PHRASE` words or more.
+
+    Rows without text or doc_id stay, and other columns are passed on as they are.
+    """
+    found = find_leaks(docs, benchmark).where(F.col("n_words") >= PHRASE).select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)

@@ -113,6 +113,15 @@ def test_leaks_of_a_stretch_and_of_short_items(spark):
     assert got == {(1, 1), (2, 2), (3, 3), (4, 3), (6, 4)}
 
 
+def test_short_items_remove_no_documents(spark):
+    benchmark = spark.createDataFrame([(1, "the"), (2, "in the end"), (3, "who wrote the first of these")], "item_id long, text string")
+    rows = [(1, "in the end the rain stopped", 1), (2, "Who wrote the first of these books", 2), (3, None, 3), (None, "who wrote the first of these", 4), (1, "again in the end", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words int")
+    kept = leaks.without_leaks(docs, benchmark)
+    assert kept.columns == docs.columns and sorted(r.n_words for r in kept.collect()) == [1, 3, 4, 5]
+    assert leaks.without_leaks(docs.limit(0), benchmark).count() == 0
+
+
 def test_fingerprints_follow_the_words(spark):
     text = " ".join(f"the {w} of {v}" for w, v in zip(WORDS[3:60], WORDS[100:], strict=False))
     texts = [*ODD, text, text.upper(), edited(text, [41]), prose(200, 3)]
