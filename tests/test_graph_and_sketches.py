@@ -3,10 +3,12 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.operators import graph, sketches
 from starmart.plans import reviews as RV
+from starmart.session import configure
 from tests.conftest import data_dir
 
 D = "sf0.01"
@@ -156,3 +158,10 @@ def test_near_duplicates_against_all_pairs(spark):
     assert want and set(got) == set(want)
     for k, v in want.items():
         assert math.isclose(got[k], v)
+
+
+def test_near_duplicates_broadcast_nothing_unmeasured(spark):
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(25)), lambda k: F.concat(F.lit("w"), (F.col("id") * k).cast("string"))))
+    df = configure(spark).range(40).select(F.lit("f").alias("path"), F.col("id").alias("line_no"), text.alias("text"))
+    plan = RV.near_duplicate_reviews(df)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
