@@ -1,10 +1,11 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.operators import learning
+from starmart.operators import learning, matches
 from tests.conftest import data_dir
 
 D = "sf0.01"
@@ -63,6 +64,26 @@ def test_recommendations_are_unseen_ranked_and_complete(spark):
         assert len(rs) == min(10, unseen)
 
 
+def test_best_unseen_equals_all_products(spark):
+    rng = np.random.default_rng(4)
+    users, items = rng.normal(size=(70, 4)).astype(np.float32), (rng.normal(size=(300, 4)) * rng.uniform(0.2, 2, (300, 1))).astype(np.float32)
+    seen = [sorted(rng.choice(300, n % 60, replace=False).tolist()) for n in range(70)]
+    learning.shared_dir(spark)
+    u = spark.createDataFrame([(n, v.tolist(), s) for n, (v, s) in enumerate(zip(users, seen))], "u int, features array<float>, seen array<int>")
+    i = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(items)], "i int, features array<float>")
+    scores = users @ items.T
+    for n, s in enumerate(seen):
+        scores[n, s] = -np.inf
+    want = {n: np.argsort(-row)[:10].tolist() for n, row in enumerate(scores)}
+    for longest in (5, 40, 1000):
+        got = {}
+        for r in matches.best_unseen(u, i, 10, longest).collect():
+            got.setdefault(r.u, []).append((-r.rating, r.i))
+        assert {n: [m for _, m in sorted(found)[:10]] for n, found in got.items()} == want
+        # Far fewer matches are passed on than there are products.
+        assert longest == 5 or sum(map(len, got.values())) < 70 * 40
+
+
 def test_geo_clusters_assign_nearest_centre(spark):
     rows = jobs.business_geo_clusters(spark, data_dir(D)).collect()
     centres = {r.cluster: (r.center_latitude, r.center_longitude) for r in rows}
