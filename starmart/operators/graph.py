@@ -15,9 +15,12 @@ combining, so a node with a huge degree never lands in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import with_surrogate_key
 from starmart.session import shared_dir
 
 
@@ -83,11 +86,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return nodes.join(parent, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
-def _rank_step(d: DataFrame, ranks: DataFrame, damping: float, n: int) -> DataFrame:
-    contrib = d.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-        F.sum(F.col("rank") / F.col("degree")).alias("s")
-    )
-    return contrib.select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("s")).alias("rank"))
+def _rank_step(d: DataFrame, ranks: DataFrame, damping: float, n: int, weight: float = 1.0) -> DataFrame:
+    """`ranks` moved by `weight` times what a plain step would change; `d` has a row without degree from each node to itself."""
+    factor = F.when(F.col("degree").isNull(), F.lit(1 - weight)).otherwise(F.lit(weight * damping) / F.col("degree"))
+    received = d.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(F.sum(factor * F.col("rank")).alias("s"))
+    return received.select("node", (F.lit(weight * (1 - damping) / n) + F.col("s")).alias("rank"))
 
 
 def pagerank(
@@ -100,22 +103,33 @@ def pagerank(
     `tol`.  Every node has a neighbour, so ranks keep summing to 1.  Steps run
     `block` at a time in one plan, which is then checkpointed; the change is
     measured on the block's last step.
+
+    In an undirected graph the eigenvalues of a step are real and lie between
+    -d and d.  All steps of a block but the last are therefore weighted by the
+    roots of a Chebyshev polynomial, which reaches the same fixed point in
+    about a third of the steps.  A step shuffles one number for each edge;
+    nodes are numbered to keep these rows short.
     """
     d = _both_ways(edges).distinct()
-    degree = _checkpoint(d.groupBy("src").agg(F.count(F.lit(1)).alias("degree")))
-    n = degree.count()
-    d = _checkpoint(d.join(degree, "src"))
-    ranks = degree.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank"))
+    degrees = d.groupBy(F.col("src").alias("name")).agg(F.count(F.lit(1)).alias("degree"))
+    nodes = _checkpoint(with_surrogate_key(degrees, "node"))
+    n = nodes.count()
+    src = nodes.select(F.col("name").alias("src"), F.col("node").alias("s"), "degree")
+    dst = nodes.select(F.col("name").alias("dst"), F.col("node").alias("t"))
+    numbered = d.join(src, "src").join(dst, "dst").select(F.col("s").alias("src"), F.col("t").alias("dst"), "degree")
+    own = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("bigint").alias("degree"))
+    d = _checkpoint(numbered.unionByName(own))
+    weights = [1 / (1 - damping * math.cos(math.pi * (2 * k + 1) / (2 * block - 2))) for k in range(block - 1)]
+    ranks = nodes.select("node", F.lit(1.0 / max(n, 1)).alias("rank"))
     done = 0
-    while done < max_iter:
+    while n and done < max_iter:
         prev = ranks
-        for _ in range(block - 1):
-            prev = _rank_step(d, prev, damping, n)
+        for weight in weights:
+            prev = _rank_step(d, prev, damping, n, weight)
         new = _rank_step(d, prev, damping, n)
         both = _checkpoint(new.join(prev.withColumnRenamed("rank", "prev"), "node"))
         done += block
         ranks = both.select("node", "rank")
-        delta = both.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
-        if delta is not None and delta < tol:
+        if both.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0] < tol:
             break
-    return degree.select(F.col("src").alias("node"), "degree").join(ranks, "node")
+    return nodes.join(ranks, "node").select(F.col("name").alias("node"), "degree", "rank")

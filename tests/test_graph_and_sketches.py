@@ -78,6 +78,18 @@ def test_pagerank_matches_power_iteration(spark):
         assert math.isclose(got[name][1], r[i], rel_tol=1e-6, abs_tol=1e-12)
 
 
+def test_pagerank_needs_few_steps(spark):
+    rng = random.Random(2)
+    edges = sorted({(f"u{rng.randrange(60)}", f"b{int(rng.paretovariate(1)) % 30}") for _ in range(200)})
+    nodes = sorted({n for e in edges for n in e})
+    a = np.zeros((len(nodes), len(nodes)))
+    for u, b in edges:
+        a[nodes.index(u), nodes.index(b)] = a[nodes.index(b), nodes.index(u)] = 1
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * a / a.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    got = {r.node: r.rank for r in graph.pagerank(spark.createDataFrame(edges, "src string, dst string"), max_iter=60).collect()}
+    assert sum(abs(got[n] - x) for n, x in zip(nodes, exact)) < 1e-9
+
+
 def test_heavy_hitters_exact_on_skewed_values(spark):
     rng = random.Random(7)
     values = ["hot"] * 3000 + ["warm"] * 60 + [f"v{rng.randrange(5000)}" for _ in range(6940)] + [None] * 50
