@@ -31,3 +31,9 @@ def test_windows_are_partitioned(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
     assert "Window" in plan
     assert "SinglePartition" not in plan
+
+
+def test_words_are_not_grouped_by_review(spark):
+    plan = _plan(jobs.review_word_frequencies(spark, data_dir("sf0.01")))
+    keys = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "keys=[" in line]
+    assert keys and not any("word#" in k and "line_no#" in k for k in keys)
