@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import shared_dir
+
 EARTH_KM = 6371.0
 LEVELS = 18
 
@@ -16,9 +21,10 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def _cell(level: Column, move: tuple[int, int, int] = (0, 0, 0)) -> Column:
-    """The cube of side 4 / 2 ** `level` that holds a point of the unit sphere, or one beside it."""
-    return F.struct(*[(F.floor((F.col(c) + 1) * F.pow(F.lit(2.0), level) / 4) + d).alias(c) for c, d in zip("xyz", move, strict=True)])
+def _cell(level: Column, move: dict[str, Column] | None = None) -> Column:
+    """The number of the cube of side 4 / 2 ** `level` that holds a point of the unit sphere, or the point `move` away from it."""
+    x, y, z = [F.floor((F.col(c) + (F.lit(0.0) if move is None else move[c]) + 1) * F.pow(F.lit(2.0), level) / 4) + 1 for c in "xyz"]
+    return F.shiftleft(F.shiftleft(F.shiftleft(level.cast("long"), LEVELS) + x, LEVELS) + y, LEVELS) + z
 
 
 def nearest_competitors(businesses: DataFrame, k: int = 5) -> DataFrame:
@@ -28,39 +34,51 @@ def nearest_competitors(businesses: DataFrame, k: int = 5) -> DataFrame:
     coordinates off the map take no part.  Equal distances rank by id.
 
     Points are laid on the unit sphere and sorted into cubes of halving size, so
-    neither the date line nor the poles are special.  A business whose own cube
-    holds k others of a category has its k nearest within that cube's diagonal,
-    and so within the cubes of twice the size around it.  It takes the smallest
-    such cube, which keeps a crowded category from being compared whole.
+    neither the date line nor the poles are special.  A business is first
+    measured against the smallest cube around it that holds k others of a
+    category.  The k-th distance found there is one that its k nearest can't
+    exceed, so only others within it are listed, from the few cubes it reaches.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     points = businesses.where("category IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180").select(
         "gmap_id", "latitude", "longitude", "avg_rating", F.explode(F.array_distinct(F.split("category", ", "))).alias("category"),
         (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"),
     )
+    shared_dir(businesses.sparkSession)
+    points = points.checkpoint(eager=True)
     # Of many businesses at one spot, only those with the smallest ids can be among anybody's k nearest.
     spot = Window.partitionBy("category", "latitude", "longitude").orderBy("gmap_id")
     near_first = points.withColumn("_n", F.row_number().over(spot)).where(F.col("_n") <= k + 1).drop("_n")
-    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level")
+    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
     index = near_first.select("*", levels).withColumn("cell", _cell(F.col("level")))
-    full = index.groupBy("category", "level", "cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > k).drop("n")
-    own = points.select("*", levels).withColumn("cell", _cell(F.col("level"))).select("gmap_id", "category", "level", "cell")
-    # A category with k others or fewer is small enough to be looked through whole.
-    deepest = own.join(full, ["category", "level", "cell"]).groupBy("gmap_id", "category").agg((F.max("level") - 1).alias("level"))
-    asking = points.join(deepest, ["gmap_id", "category"], "left").withColumn("level", F.greatest(F.coalesce("level", F.lit(0)), F.lit(0)))
-    around = F.array(*[_cell(F.col("level"), (a, b, c)) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
-    asking = asking.select("gmap_id", "latitude", "longitude", "category", "level", F.explode(around).alias("cell"))
+    full = index.groupBy("category", "cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > k).drop("n")
+    own = points.select("gmap_id", "category", "x", "y", "z", levels).select("gmap_id", "category", _cell(F.col("level")).alias("cell"))
+    # Cubes are numbered level by level, so the smallest one has the largest number.
+    smallest = own.join(full, ["category", "cell"]).groupBy("gmap_id", "category").agg(F.max("cell").alias("cell"))
     others = index.select(
-        "category", "level", "cell", F.col("gmap_id").alias("competitor_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+        "category", "cell", F.col("gmap_id").alias("competitor_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
         F.col("avg_rating").alias("competitor_rating"),
     )
     distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-    pairs = asking.join(others, ["category", "level", "cell"]).where("gmap_id <> competitor_id").select(
+    inside = points.join(smallest, ["gmap_id", "category"]).select("gmap_id", "latitude", "longitude", "category", "cell").join(others, ["category", "cell"])
+    kth = F.get(F.sort_array(F.collect_list(distance)), k - 1)
+    reach = inside.where("gmap_id <> competitor_id").groupBy("gmap_id", "category").agg(kth.alias("reach"))
+    # A category with k others or fewer is small enough to be looked through whole.  Rounding must not shorten a reach.
+    asking = points.join(reach, ["gmap_id", "category"], "left").withColumn("reach", F.coalesce("reach", F.lit(4 * EARTH_KM)) * (1 + 1e-9) + 1e-6)
+    chord = 2 * F.sin(F.least(F.col("reach") / (2 * EARTH_KM), F.lit(math.pi / 2)))
+    # A cube twice as wide as the reach leaves at most two of them to look through in each direction.
+    asking = asking.withColumn("chord", chord * (1 + 1e-9)).withColumn(
+        "level", F.least(F.greatest(F.floor(F.log2(2 / F.col("chord"))), F.lit(0)), F.lit(LEVELS - 1)).cast("int")
+    )
+    ends = [dict(zip("xyz", [side * F.col("chord") for side in sides], strict=True)) for sides in product((-1, 1), repeat=3)]
+    around = F.array_distinct(F.array(*[_cell(F.col("level"), move) for move in ends]))
+    asking = asking.select("gmap_id", "latitude", "longitude", "category", "reach", F.explode(around).alias("cell"))
+    pairs = asking.join(others, ["category", "cell"]).where((F.col("gmap_id") != F.col("competitor_id")) & (distance <= F.col("reach"))).select(
         "gmap_id", "category", "competitor_id", distance.alias("distance_km"), "competitor_rating"
     )
     ranked = lambda df, *keys: df.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("distance_km", "competitor_id"))).where(F.col("rank") <= k)
-    per_category = ranked(pairs, "gmap_id", "category").drop("category", "rank").distinct()
-    return ranked(per_category, "gmap_id").select("gmap_id", "rank", "competitor_id", "distance_km", "competitor_rating")
+    near = pairs.drop("category").distinct()
+    return ranked(near, "gmap_id").select("gmap_id", "rank", "competitor_id", "distance_km", "competitor_rating")
 
 
 def frequently_bought_together(orders: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from starmart import jobs
+from starmart.plans import neighbours
 from tests.conftest import data_dir
 
 CORE = [
@@ -37,3 +38,21 @@ def test_words_are_not_grouped_by_review(spark):
     plan = _plan(jobs.review_word_frequencies(spark, data_dir("sf0.01")))
     keys = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "keys=[" in line]
     assert keys and not any("word#" in k and "line_no#" in k for k in keys)
+
+
+def test_competitors_out_of_reach_are_not_listed(spark):
+    # A made-up town of 900 shops on a grid: each has hundreds of others in the cubes around it.
+    shops = [(f"s{i:03}", 40 + i // 30 * 0.001, -75 + i % 30 * 0.001, None, "Cafe") for i in range(900)]
+    table = spark.createDataFrame(shops, "gmap_id string, latitude double, longitude double, avg_rating double, category string")
+    near = neighbours.nearest_competitors(table)
+    near.collect()
+    rows = []
+    stack = [near._jdf.queryExecution().executedPlan()]
+    while stack:
+        node = stack.pop()
+        name = node.nodeName()
+        stack += [node.executedPlan()] if name == "AdaptiveSparkPlan" else [node.plan()] if "QueryStage" in name else []
+        stack += [node.children().apply(i) for i in range(node.children().size())]
+        if name.endswith("Join"):
+            rows.append(node.metrics().apply("numOutputRows").value())
+    assert rows and max(rows) < 900 * 40
