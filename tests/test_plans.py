@@ -34,6 +34,10 @@ def test_windows_are_partitioned(spark, name):
     assert "SinglePartition" not in plan
 
 
+def test_star_audit_parses_no_line_again(spark):
+    assert "raw_lines.parquet" not in _plan(jobs.star_integrity_audit(spark, data_dir("sf0.01")))
+
+
 def test_words_are_not_grouped_by_review(spark):
     plan = _plan(jobs.review_word_frequencies(spark, data_dir("sf0.01")))
     keys = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "keys=[" in line]
