@@ -4,6 +4,7 @@ import pytest
 
 from starmart import jobs
 from starmart.plans import neighbours
+from starmart.streaming.dedup import without_copies
 from tests.conftest import data_dir
 
 CORE = [
@@ -38,6 +39,20 @@ def test_star_audit_parses_no_line_again(spark):
     assert "raw_lines.parquet" not in _plan(jobs.star_integrity_audit(spark, data_dir("sf0.01")))
 
 
+def test_lines_are_parsed_once(spark):
+    plan = _plan(jobs.normalized_reviews(spark, data_dir("sf0.01")))
+    assert plan.split("== Initial Plan ==")[0].count("concat([, line") == 1
+
+
+def test_rating_model_parses_no_line_again(spark):
+    assert "raw_lines.parquet" not in _plan(jobs.review_rating_model(spark, data_dir("sf0.01")))
+
+
+def test_copies_are_removed_in_one_reading(spark):
+    plan = _plan(without_copies(jobs._reviews(spark, data_dir("sf0.01"), context=True)))
+    assert plan.split("== Initial Plan ==")[0].count("FileScan parquet") == 1
+
+
 def test_words_are_not_grouped_by_review(spark):
     plan = _plan(jobs.review_word_frequencies(spark, data_dir("sf0.01")))
     keys = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "keys=[" in line]
