@@ -45,13 +45,14 @@ def _has_key() -> Column:
     return F.col("user_id").isNotNull() & F.col("gmap_id").isNotNull() & F.col("review_time").isNotNull()
 
 
-def _first_arrivals(reviews: DataFrame, columns: list[str]) -> DataFrame:
-    return reviews.where(_has_key()).groupBy(*KEY).agg(F.min_by(F.struct(*columns), F.struct("landed_at", "path", "line_no")).alias("r")).select("r.*")
+def _first_arrivals(reviews: DataFrame, columns: list[str], *more: Column) -> DataFrame:
+    return reviews.groupBy(*KEY, *more).agg(F.min_by(F.struct(*columns), F.struct("landed_at", "path", "line_no")).alias("r")).select("r.*")
 
 
 def without_copies(reviews: DataFrame) -> DataFrame:
-    """The reviews that the stream would keep of a whole table with landed_at."""
-    return _first_arrivals(reviews, ROW_COLUMNS).unionByName(reviews.where(~_has_key()).select(*ROW_COLUMNS))
+    """The reviews that the stream would keep of a whole table with landed_at, which is read once."""
+    # A review without a whole key is a group of its own.
+    return _first_arrivals(reviews, ROW_COLUMNS, F.when(~_has_key(), F.monotonically_increasing_id()).alias("alone"))
 
 
 def dedup_batch(batch: DataFrame, batch_id: int, out: str, columns: list[str] = ROW_COLUMNS) -> None:
@@ -59,7 +60,7 @@ def dedup_batch(batch: DataFrame, batch_id: int, out: str, columns: list[str] =
     spark = batch.sparkSession
     reviews = batch.persist()
     has_key = _has_key()
-    firsts = _first_arrivals(reviews, columns)
+    firsts = _first_arrivals(reviews.where(has_key), columns)
     seen = read_if_written(spark, f"{out}/keys", KEY_SCHEMA)
     if seen is not None:
         months = [r.month for r in reviews.where(has_key).select(_month().alias("month")).distinct().collect()]
