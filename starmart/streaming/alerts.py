@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators import normalize
 from starmart.operators.versioned import read_if_written
-from starmart.streaming.dedup import ROW_COLUMNS, dedup_batch
+from starmart.streaming.dedup import KEY, dedup_batch
 
 BAD = 2
 RUN = 3
@@ -27,7 +27,8 @@ FILE = ["gmap_id", "landed_at", "path"]
 def alert_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Writes the alerts that one micro-batch of reviews raises, and the runs that it leaves open."""
     spark = batch.sparkSession
-    rows = batch.select(*ROW_COLUMNS, "landed_at")
+    # Texts and names play no part here, so they are neither parsed nor stored.
+    rows = batch.select(*KEY, "rating", "landed_at", "path", "line_no")
     dedup_batch(rows, batch_id, f"{out}/dedup", rows.columns)
     kept = spark.read.schema(rows.schema).parquet(f"{out}/dedup/rows/batch={batch_id}")
 

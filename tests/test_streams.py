@@ -66,5 +66,6 @@ def test_alerts_are_the_same_however_files_are_batched(spark, tmp_path, cuts):
         batch = _reviews(spark, *[r for r in rows if (r["landed_at"], r["path"]) in files[lo:hi]])
         for _ in range(1 + n % 2):
             alerts.alert_batch(batch, n, f"{tmp_path}/alerts")
+    assert "text" not in spark.read.parquet(f"{tmp_path}/alerts/dedup/rows").columns
     got = [(r.gmap_id, r.path, r.line_no, r.alerted_at) for r in alerts.read_alerts(spark, f"{tmp_path}/alerts").collect()]
     assert sorted(got) == sorted(want) and want
