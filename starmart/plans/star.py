@@ -22,7 +22,7 @@ from starmart.functions import calendar
 from starmart.functions.files import ROUTED_SUFFIX
 from starmart.operators import normalize
 from starmart.operators.keys import with_surrogate_key
-from starmart.sources.landing import landed_rows, with_line_numbers
+from starmart.sources.landing import landed_rows, many_small_files, with_line_numbers
 from starmart.sources.sinks import ParquetTables, Tables
 
 BUSINESS_ATTRIBUTES = [
@@ -131,7 +131,8 @@ def load_landing_folder(spark: SparkSession, folder: str, work_dir: str, sink: T
 
     Files are routed by name and each is read once.  A corrupt one fails the load before any table changes.
     """
-    return load_review_star(spark, landed_rows(spark, folder, f"*{ROUTED_SUFFIX}"), work_dir, sink=sink)
+    with many_small_files(spark):
+        return load_review_star(spark, landed_rows(spark, folder, f"*{ROUTED_SUFFIX}"), work_dir, sink=sink)
 
 
 def star_integrity_audit(
