@@ -15,13 +15,16 @@ the estimated number of candidates.
 
 1. All shingles are counted in a table of fixed size, which gives the order.
 2. Documents with equal sets become one class, so exact copies cost one entry.
-3. Prefix shingles that only one class holds are dropped.
+3. Prefix shingles that only one class holds are dropped, and then the classes
+   that have too few left to be similar to any other.
 4. Large groups of near copies are merged first.  For each shingle that many
    classes hold, a few of them serve as hubs and are compared with the others,
    which is linear in the group.  This repeats, with other hubs, until a round
    finds few links.
 5. Classes that still lie in different components are compared wherever their
    common prefix shingles suffice.  This step alone finds every missing link.
+   Shingles that stand together in the same classes are looked up together, so
+   a shared passage or page costs a pair about one row, however long it is.
 
 A large group also has members just too far from the rest to link.  They share
 its common shingles with every other member, yet hold many rare ones.  Two
@@ -120,6 +123,18 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return map_texts(docs, prefix, "n bigint, a bigint, b bigint, rare bigint, prefix array<bigint>")
 
 
+def _with_partners(entries: DataFrame, percent: int) -> DataFrame:
+    """`entries` of the classes that hold enough of these shingles to be similar to another class.
+
+    Two similar classes have at least as many in common as `prefix_length` asks
+    of the smaller one, and that is no smaller than `percent` of the larger one.
+    """
+    share = lambda n: F.ceil(n * percent / F.lit(100))
+    least = F.least(2 + F.floor(share(F.col("n")) / 64), share(share(F.col("n"))))
+    own = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    return entries.withColumn("own", own).where(F.col("own") >= least).drop("own")
+
+
 def _needed(percent: int) -> Column:
     """Common prefix shingles that similar documents x and y have at least."""
     overlap = F.ceil(F.lit(percent) * (F.col("nx") + F.col("ny")) / F.lit(100 + percent))
@@ -207,16 +222,20 @@ def _with_rest(entries: DataFrame, percent: int) -> DataFrame:
 def _packed(entries: DataFrame) -> DataFrame:
     """`entries` with one row for all shingles of a class that have the same ``key``, in the array ``tokens``.
 
-    The key of a rare shingle is its own.  Others take that of one class that holds them, preferably
-    one that holds little else, so a group of near copies has a few keys and not one for each shingle.
+    Shingles of one passage, or of one group of near copies, mostly have the same classes.  The key of a
+    rare shingle is the first two classes that hold it, in an order that is random but the same for all.
+    Others take the one class that holds them, preferably one that holds little else, so a large group
+    has a few keys and not one for each shingle.
     """
-    sides = ["id", "n", "p", "c", "rare", "rest", "close"]
+    sides = ["light", "id", "n", "p", "c", "rare", "rest", "close"]
+    # At most `HEAVY` classes hold a rare shingle, so these lists are short.
+    holders = F.collect_list(F.xxhash64("id")).over(Window.partitionBy("token"))
+    light = entries.where("light").withColumn("key", F.xxhash64(F.slice(F.array_sort(holders), 1, 2)))
     often = entries.where("NOT light")
     central = F.struct((F.col("n") - F.col("rest")) / F.col("p"), F.xxhash64("id"))
     keys = often.groupBy("token").agg(F.xxhash64(F.min_by("id", central)).alias("key"))
-    packed = often.join(keys, "token").groupBy("key", *sides).agg(F.collect_list("token").alias("tokens"))
-    light = entries.where("light").select(F.col("token").alias("key"), *sides, F.array("token").alias("tokens"), F.lit(True).alias("light"))
-    return light.unionByName(packed.withColumn("light", F.lit(False)))
+    keyed = light.select("token", "key", *sides).unionByName(often.join(keys, "token").select("token", "key", *sides))
+    return keyed.groupBy("key", *sides).agg(F.collect_list("token").alias("tokens"))
 
 
 def _all_pairs(entries: DataFrame, percent: int, by_size: bool = False) -> DataFrame:
@@ -229,7 +248,7 @@ def _all_pairs(entries: DataFrame, percent: int, by_size: bool = False) -> DataF
     """
     # Partitions are slightly wider than the sizes of similar sets can differ, so rounding loses none.
     band = F.floor(F.log("n") / (math.log(100 / percent) + 1e-6)) if by_size else F.lit(0)
-    packed = _packed(entries).withColumn("band", band)
+    packed = stored(_packed(entries), "packed").withColumn("band", band)
     x, y = (
         packed.select("light", "key", "band", *[F.col(c).alias(f"{c}{s}") for c in ("n", "p", "c", "rare", "rest", "close", "tokens")], F.col("id").alias(s))
         for s in "xy"
@@ -263,7 +282,8 @@ def _names(keyed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent:
     sizes = classes.select("id", "n", F.size("prefix").cast("long").alias("p"), "rare")
     entries = classes.select("id", "rare", F.posexplode("prefix").alias("at", "token")).select("id", "token", F.expr("at < rare").alias("few"))
     repeated = stored(entries.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), "repeated")
-    entries = stored(entries.join(repeated, "token").join(sizes, "id").withColumn("c", F.col("id")).withColumn("light", F.expr(f"few AND held <= {HEAVY}")), "entries")
+    entries = _with_partners(entries.join(repeated, "token").join(sizes, "id"), percent)
+    entries = stored(entries.withColumn("c", F.col("id")).withColumn("light", F.expr(f"few AND held <= {HEAVY}")), "entries")
 
     def sets(ids: DataFrame) -> DataFrame:
         return stored(sets_of(ids.select(F.col("id").alias("doc_id")).distinct()).withColumnRenamed("doc_id", "id"), "sets")
@@ -283,7 +303,6 @@ def _names(keyed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent:
         # Every class is still its own component here, so its name comes with its id, in the same shuffle as what follows.
         merged = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "id")
         entries = entries.join(merged, "id", "left").withColumn("c", F.coalesce("component", "id")).drop("component")
-    # Read several times from here on, once for either side of a pair.
     entries = stored(_open(_with_rest(entries, percent)), "open")
     pairs = stored(_all_pairs(entries, percent, by_size), "pairs")
     links.append(_links(pairs, sets(pairs.select(F.explode(F.array("x", "y")).alias("id"))), percent))

@@ -41,11 +41,10 @@ def table(spark, texts, first=1):
     return spark.createDataFrame(rows, "doc_id long, text string, token string, n string")
 
 
-@pytest.mark.parametrize("heavy", [64, 2])
-def test_similar_groups_equal_all_pairs(spark, monkeypatch, heavy):
-    monkeypatch.setattr(similar, "HEAVY", heavy)
+def groups_by_all_pairs(texts):
+    """{doc_id: (set size, least doc_id reachable by links)}, comparing every pair of documents."""
     sets = {}
-    for i, t in enumerate(TEXTS, 1):
+    for i, t in enumerate(texts, 1):
         w = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in t or ""))
         sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     group = {i: i for i in sets}
@@ -53,8 +52,32 @@ def test_similar_groups_equal_all_pairs(spark, monkeypatch, heavy):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {k: low if v == high else v for k, v in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+@pytest.mark.parametrize("heavy", [64, 2])
+def test_similar_groups_equal_all_pairs(spark, monkeypatch, heavy):
+    monkeypatch.setattr(similar, "HEAVY", heavy)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_groups(table(spark, TEXTS)).collect()}
-    assert got == {i: (len(sets[i]), group[i]) for i in sets}
+    assert got == groups_by_all_pairs(TEXTS)
+
+
+def test_similar_groups_of_texts_cut_short(spark):
+    """Sizes from one shingle up, and overlaps just above and just below the threshold."""
+    texts = [" ".join(prose(90, seed).split()[a : a + n]) for seed in (21, 22) for n in (5, 6, 7, 9, 10, 14, 15, 24, 29, 30, 72, 90) for a in (0, 1, 3)]
+    want = groups_by_all_pairs(texts)
+    assert 2 < len({c for _, c in want.values()}) < len(texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_groups(table(spark, texts)).collect()}
+    assert got == want
+
+
+def test_a_shared_passage_is_looked_up_once(spark):
+    """Twenty classes share a passage of sixty shingles, and each lacks a few of its last ones."""
+    entries = [(t, i, 400, 100, i, 100, 0, False, True) for i in range(20) for t in range(60 - i % 4)]
+    columns = "token long, id long, n long, p long, c long, rare long, rest long, close boolean, light boolean"
+    packed = similar._packed(spark.createDataFrame(entries, columns)).collect()
+    assert sorted((t, r.id) for r in packed for t in r.tokens) == sorted(e[:2] for e in entries)
+    assert len(packed) <= 4 * 20
 
 
 def test_similar_groups_of_rows_without_id_and_of_none(spark):
